@@ -63,13 +63,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     'bad_source' (source missing or not a feed tag).
     """
     line = F.col("line")
-    parsed = lines.withColumn("_v", F.when(F.ltrim(line).startswith("{"), F.try_parse_json(line)))
+    parsed = lines.withColumn("_v", F.when(line.rlike(r"^\s*\{"), F.try_parse_json(line)))
     type_ok = None
     for name, dtype in LANDED_FIELDS:
         c = _value_ok(name, dtype)
         type_ok = c if type_ok is None else type_ok & c
     source = F.expr("try_variant_get(_v, '$.source', 'string')")
-    reason = (F.when(F.trim(F.coalesce(line, F.lit(""))) == "", F.lit("empty"))
+    reason = (F.when(F.coalesce(line, F.lit("")).rlike(r"^\s*$"), F.lit("empty"))
               .when(F.col("_v").isNull(), F.lit("malformed"))
               .when(~type_ok, F.lit("bad_type"))
               .when(source.isNull() | ~source.isin(*FEED_TAGS), F.lit("bad_source")))
