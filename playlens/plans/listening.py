@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlens.operators import extracts, plays as P, profiles, quality, snapshots, views
+from playlens.operators import extracts, history as H, plays as P, profiles, quality, snapshots, views
 from playlens.operators.enrich import REPORT_AS_OF, enrich
-from playlens.sources.tables import read_listen_records
+from playlens.operators.landed import load_lines
+from playlens.schemas import RAW_COLUMNS
+from playlens.session import scratch_path
+from playlens.sources.tables import read_landed_lines, read_listen_records
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,3 +225,18 @@ def artist_reach(spark, tables_dir):
 
 def fetch_saturation_report(spark, tables_dir):
     return P.fetch_saturation_report(_records(spark, tables_dir))
+
+
+def play_history_merge(spark, tables_dir):
+    """Upsert the history's plays, then the newly landed plays, into a play-history
+    table, merging the landed plays a second time to show the merge is idempotent.
+    Each version is written to the checkpoint location before the next merge."""
+    root = scratch_path(spark, "play-history")
+    landed_rows = load_lines(read_landed_lines(spark, tables_dir)).select(*RAW_COLUMNS)
+    table = None
+    for version, batch in enumerate((_records(spark, tables_dir), landed_rows, landed_rows)):
+        merged = H.merge_plays(table, batch)
+        path = f"{root}/v{version}"
+        merged.write.mode("overwrite").parquet(path)
+        table = spark.read.parquet(path)
+    return H.history_rows(table)
