@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlens.operators import extracts, history as H, plays as P, profiles, quality, snapshots, views
+from playlens.operators import colistening, extracts, history as H, plays as P, profiles, quality, snapshots, taste, views
 from playlens.operators.enrich import REPORT_AS_OF, enrich
 from playlens.operators.landed import load_lines
 from playlens.schemas import RAW_COLUMNS
-from playlens.session import scratch_path
+from playlens.session import checkpoint_root, scratch_path
 from playlens.sources.tables import read_landed_lines, read_listen_records
 
 
@@ -240,3 +240,27 @@ def play_history_merge(spark, tables_dir):
         merged.write.mode("overwrite").parquet(path)
         table = spark.read.parquet(path)
     return H.history_rows(table)
+
+
+# Co-listening graph and learned taste.
+
+def genre_propagation(spark, tables_dir):
+    """Fill artists' missing genres from the genres their listeners play, round
+    by round until a round fills nothing; each round is checkpointed."""
+    checkpoint_root(spark)
+    records = _records(spark, tables_dir)
+    return colistening.genre_propagation(records, P.dedupe_plays(records))
+
+
+def listener_taste_clusters(spark, tables_dir):
+    """Group listeners into four taste clusters by genre shares and popularity mix."""
+    records = _records(spark, tables_dir)
+    return taste.listener_taste_clusters(P.dedupe_plays(records), colistening.known_primary_genres(records))
+
+
+def genre_imputation(spark, tables_dir):
+    """Predict a primary genre for played artists with none, from a model trained
+    on artists with a known genre."""
+    checkpoint_root(spark)
+    records = _records(spark, tables_dir)
+    return taste.genre_imputation(P.dedupe_plays(records), colistening.known_primary_genres(records))
