@@ -18,16 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playlens.operators.colistening import listener_artist_edges
-
 OTHER = "_other"
 MAINSTREAM_POPULARITY = 60
 
 
-def genre_vocabulary(plays_with_genre: DataFrame, size: int) -> list[str]:
-    """The ``size`` known genres with the most plays (ties: the smaller genre).
-    A list of at most ``size`` names reaches the driver."""
-    top = (plays_with_genre.where(F.col("genre").isNotNull()).groupBy("genre").count()
+def genre_vocabulary(plays_with_genre: DataFrame, size: int, weight: str | None = None) -> list[str]:
+    """The ``size`` known genres with the most plays (ties: the smaller genre);
+    each row counts once, or ``weight`` plays. A list of at most ``size`` names
+    reaches the driver."""
+    plays = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    top = (plays_with_genre.where(F.col("genre").isNotNull()).groupBy("genre").agg(plays.alias("count"))
            .orderBy(F.col("count").desc(), F.col("genre")).limit(size))
     return [r["genre"] for r in top.collect()]
 
@@ -97,7 +97,18 @@ def listener_taste_clusters(plays: DataFrame, genres: DataFrame, k: int = 4, voc
         "top_genre", "avg_popularity", "mainstream_share", "explicit_share")
 
 
-def artist_features(plays: DataFrame, genres: DataFrame, vocab: list[str]) -> DataFrame:
+def play_edges(plays: DataFrame) -> DataFrame:
+    """One row per (user_id, artist_id): ``weight`` (plays) and the sums behind the
+    artist's average popularity and explicit share. Everything the learned
+    genre features need from the plays, in one aggregation."""
+    return (plays.where(F.col("artist_id").isNotNull()).groupBy("user_id", "artist_id").agg(
+        F.count(F.lit(1)).alias("weight"),
+        F.sum("track_popularity").alias("_pop_sum"), F.count("track_popularity").alias("_pop_n"),
+        F.sum(F.col("track_explicit").cast("int")).alias("_expl_sum"),
+        F.count("track_explicit").alias("_expl_n")))
+
+
+def artist_features(edges: DataFrame, genres: DataFrame, vocab: list[str]) -> DataFrame:
     """One row per played artist: its listeners' genre mix and its plays' popularity.
 
     ``colisten_{i}`` is the share, over the artist's plays, of genre slot ``i``
@@ -110,7 +121,6 @@ def artist_features(plays: DataFrame, genres: DataFrame, vocab: list[str]) -> Da
     """
     slot_cols = _slot_columns(vocab)
     n_slots = len(slot_cols)
-    edges = listener_artist_edges(plays)
     labelled = edges.join(genres, "artist_id", "left").withColumn(
         "_idx", F.when(F.col("genre").isNotNull(),
                        F.coalesce(F.array_position(F.lit(vocab).cast(T.ArrayType(T.StringType())), F.col("genre"))
@@ -135,8 +145,8 @@ def artist_features(plays: DataFrame, genres: DataFrame, vocab: list[str]) -> Da
         F.sum("weight").alias("plays"), *[F.sum(f"_s{i}").alias(f"_s{i}") for i in range(n_slots)])
     features = mix.select("artist_id", "plays", *[
         (F.col(f"_s{i}") / F.col("plays")).alias(f"colisten_{i}") for i in range(n_slots)])
-    own_plays = plays.where(F.col("artist_id").isNotNull()).groupBy("artist_id").agg(
-        F.avg("track_popularity").alias("_avg_pop"), F.avg(F.col("track_explicit").cast("double")).alias("_expl"))
+    own_plays = edges.groupBy("artist_id").agg(
+        (F.sum("_pop_sum") / F.sum("_pop_n")).alias("_avg_pop"), (F.sum("_expl_sum") / F.sum("_expl_n")).alias("_expl"))
     return features.join(own_plays, "artist_id", "left").select(
         "*",
         (F.coalesce(F.col("_avg_pop"), F.lit(0.0)) / 100.0).alias("_pop"),
@@ -155,10 +165,12 @@ def _genre_index(vocab: list[str]) -> F.Column:
     return F.when(pos > 0, pos - 1).cast("double")
 
 
-def fit_genre_model(train: DataFrame, vocab: list[str], reg: float = 0.01, iterations: int = 100):
-    """Multinomial logistic regression from artist features to the vocabulary genre."""
+def fit_genre_model(train: DataFrame, vocab: list[str], reg: float = 0.01, iterations: int = 100,
+                    tol: float = 1e-4):
+    """Multinomial logistic regression from artist features to the vocabulary genre.
+    Each solver iteration is one distributed pass over the training artists."""
     lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
-                            regParam=reg, maxIter=iterations)
+                            regParam=reg, maxIter=iterations, tol=tol)
     return lr.fit(train)
 
 
@@ -170,9 +182,11 @@ def _predict(model, df: DataFrame, vocab: list[str]) -> DataFrame:
 
 
 def _training_frame(plays: DataFrame, genres: DataFrame, vocabulary: int):
-    rows = plays.join(genres, "artist_id", "left")
-    vocab = genre_vocabulary(rows.select("genre"), vocabulary)
-    feats = _assembler(len(vocab) + 1).transform(artist_features(plays, genres, vocab))
+    """Artist features with their class; the play edges are checkpointed so the
+    play history is read and deduplicated once."""
+    edges = play_edges(plays).checkpoint()
+    vocab = genre_vocabulary(edges.join(genres, "artist_id"), vocabulary, weight="weight")
+    feats = _assembler(len(vocab) + 1).transform(artist_features(edges, genres, vocab))
     return feats.join(genres, "artist_id", "left").withColumn("label", _genre_index(vocab)), vocab
 
 
