@@ -25,7 +25,7 @@ MAINSTREAM_POPULARITY = 60
 def genre_vocabulary(plays_with_genre: DataFrame, size: int, weight: str | None = None) -> list[str]:
     """The ``size`` known genres with the most plays (ties: the smaller genre);
     each row counts once, or ``weight`` plays. A list of at most ``size`` names
-    reaches the driver."""
+    reaches the Spark driver."""
     plays = F.count(F.lit(1)) if weight is None else F.sum(weight)
     top = (plays_with_genre.where(F.col("genre").isNotNull()).groupBy("genre").agg(plays.alias("count"))
            .orderBy(F.col("count").desc(), F.col("genre")).limit(size))
