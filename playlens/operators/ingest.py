@@ -159,7 +159,11 @@ def flatten_responses(responses: DataFrame, max_pages: int = MAX_FOLLOWING_PAGES
     Fetches whose plays or top-track response failed yield nothing. Each row
     gets its fetch's profile (country and followers), NULL when that failed.
     """
-    clean = clean_responses(responses)
+    return flatten_clean(clean_responses(responses), max_pages)
+
+
+def flatten_clean(clean: DataFrame, max_pages: int = MAX_FOLLOWING_PAGES) -> DataFrame:
+    """``flatten_responses`` over responses already passed through ``clean_responses``."""
     profiles = decode_profiles(clean).drop("profile_ok")
     good = fetch_status(clean).where("ok").select(*FETCH).join(profiles, on=FETCH)
 
@@ -210,8 +214,11 @@ def ingest_manifest(responses: DataFrame, raw: DataFrame | None = None) -> DataF
     are listed in the order plays, top tracks, top artists, followed artists.
     """
     clean = clean_responses(responses)
-    if raw is None:
-        raw = flatten_responses(responses)
+    return manifest_from_clean(clean, flatten_clean(clean) if raw is None else raw)
+
+
+def manifest_from_clean(clean: DataFrame, raw: DataFrame) -> DataFrame:
+    """``ingest_manifest`` over cleaned responses and their flattened records."""
     counts = raw.groupBy("user_id", "run_date").agg(*[
         F.count_if(F.col("source") == s).alias(n) for s, n in [
             (PLAYS, "recent_count"), (TOP_TRACKS, "top_tracks_count"),

@@ -49,14 +49,16 @@ class ResponseIngest:
         return None if last is None else held.where(F.col("batch_id") == F.lit(last)).select(*RESPONSE_COLUMNS)
 
     def land(self, responses: DataFrame) -> None:
-        rows = ingest.flatten_responses(responses).persist()
+        clean = ingest.clean_responses(responses).persist()
+        rows = ingest.flatten_clean(clean).persist()
         try:
             raw_zone.write_raw_zone(rows, self.root, replace="file")
-            (ingest.ingest_manifest(responses, rows)
+            (ingest.manifest_from_clean(clean, rows)
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("run_date", "user_id").parquet(self.manifest_path))
         finally:
             rows.unpersist()
+            clean.unpersist()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
