@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.llm.decontamination import find_leaks
+from playlens.llm.dialogues import rotate_speakers
+from playlens.llm.language_model import score_documents
+from playlens.llm.licences import find_licences, known_licences
 from playlens.llm.line_dedup import repeated_passages
 from playlens.llm.line_quality import judge_documents
 from playlens.llm.mixing import count_copies
+from playlens.llm.personal_data import KINDS, find_personal_data, listed
+from playlens.llm.secrets import secret_report
 from playlens.llm.simhash import near_duplicates
 from playlens.llm.texts import read_table
 
@@ -28,6 +33,37 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge_documents(read_table(spark, tables_dir, "documents")).drop("row")
 
 
+def speaker_dialogues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation rendered once for each participant, with the stretches to train on."""
+    return rotate_speakers(read_table(spark, tables_dir, "conversations"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the strict spans, and all spans."""
+    found = find_personal_data(read_table(spark, tables_dir, "documents"))
+    counts = [F.size(F.filter("strict", lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(f"n_{name}")
+              for kind, name in enumerate(KINDS)]
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("strict")), 256).alias("base_sha256"),
+                        listed(F.concat("strict", "added")).alias("spans"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical digest of every document, the licence it is, and the licences its notices name."""
+    return find_licences(read_table(spark, tables_dir, "documents"), known_licences(spark)).drop("row")
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under models of the nine tenths that are not held out."""
+    remainder = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10
+    return score_documents(read_table(spark, tables_dir, "documents"), held_out=remainder == 0)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document: counts, and all spans with a digest of the certain ones."""
+    return (secret_report(read_table(spark, tables_dir, "documents"))
+            .select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("certain_spans", 256).alias("base_sha256"), "spans"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
     return near_duplicates(read_table(spark, tables_dir, "documents")).drop("row", "component")
