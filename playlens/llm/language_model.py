@@ -20,6 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -40,6 +41,7 @@ GATES = 8 * (len(SEEN_TIMES) + 1) ** 2
 BUCKETS = 33
 TEXT_AT_ONCE = 4_000_000
 KEYS_AT_ONCE = 2_000_000
+PLACES_TOGETHER = 1 << 16
 
 
 class Model(NamedTuple):
@@ -187,14 +189,12 @@ def log_probability(model: Model, keys: np.ndarray) -> np.ndarray:
     return score
 
 
-def count_contexts(keys: np.ndarray, counts: np.ndarray, bits: int) -> np.ndarray:
-    """How often a 0 and a 1 followed each hashed context."""
-    size = 2 * PREDICTORS << bits
-    seen, seen_before = np.zeros(size), contexts(keys)
+def count_contexts(seen: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> None:
+    """Add to ``seen`` how often a 0 and a 1 followed each hashed context."""
+    seen_before, bits = contexts(keys), (len(seen) // PREDICTORS).bit_length() - 1
     for bit in range(8):
-        places = 2 * slots(seen_before, keys, bit, bits) + ((keys >> (7 - bit)) & 1)
-        seen += np.bincount(places.ravel(), np.tile(counts, PREDICTORS), size)
-    return seen
+        value = np.broadcast_to((keys >> (7 - bit)) & 1, seen_before.shape)
+        np.add.at(seen, (slots(seen_before, keys, bit, bits), value), counts)
 
 
 def learn_online(weights: np.ndarray, outcomes: np.ndarray, seen: np.ndarray, keys: np.ndarray,
@@ -212,34 +212,51 @@ def learn_online(weights: np.ndarray, outcomes: np.ndarray, seen: np.ndarray, ke
             np.add.at(weights, gate, (rate * error / share * odds).T)
 
 
-def train(grams: DataFrame, bits: int) -> Model:
-    """Fit the context tables, then the mixer, on counted byte runs (key, count).
+def columns(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return batch.column("key").to_numpy(), batch.column("count").to_numpy()
 
-    Each partition sums its own tables; only tables of fixed size reach the
-    driver: at most PREDICTORS * 2 ** (bits + 1) counts.
-    """
-    def columns(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        return batch.column("key").to_numpy(), batch.column("count").to_numpy()
 
+def pack(places: pd.DataFrame) -> pd.DataFrame:
+    """One stretch of the context table as bytes."""
+    counts = np.zeros(PLACES_TOGETHER, np.float32)
+    counts[places["place"] % PLACES_TOGETHER] = places["count"]
+    return pd.DataFrame({"stretch": [places["stretch"][0]], "counts": [counts.tobytes()]})
+
+
+def learn_contexts(grams: DataFrame, bits: int) -> np.ndarray:
+    """Count what followed each hashed context in the training text.
+
+    ``grams`` has byte runs and their counts. Each partition sums its own
+    tables; only the finished table of 2 * PREDICTORS * 2 ** bits numbers
+    reaches the driver, whatever the size of the corpus.
+    """
     def tables(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = sum((count_contexts(*columns(batch), bits) for batch in batches), np.zeros(1))
+        table = np.zeros((PREDICTORS << bits, 2))
+        for batch in batches:
+            count_contexts(table, *columns(batch))
+        seen = table.ravel()
         places = np.flatnonzero(seen)
         for i in range(0, len(places), 100_000):
             part = places[i:i + 100_000]
             yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(seen[part])], ["place", "count"])
 
-    counted = grams.mapInArrow(tables, "place int, count double").groupBy("place").agg(F.sum("count").cast("float").alias("count"))
-    found = counted.toPandas()
+    counted = (grams.mapInArrow(tables, "place int, count double").groupBy("place").agg(F.sum("count").alias("count"))
+               .withColumn("stretch", F.expr(f"place div {PLACES_TOGETHER}")).groupBy("stretch")
+               .applyInPandas(pack, "stretch long, counts binary"))
     seen = np.zeros(2 * PREDICTORS << bits, np.float32)
-    seen[found["place"].to_numpy()] = found["count"].to_numpy()
-    seen = seen.reshape(-1, 2)
-    shared = grams.sparkSession.sparkContext.broadcast(seen)
+    for stretch, counts in counted.toLocalIterator():
+        start = stretch * PLACES_TOGETHER
+        seen[start:start + PLACES_TOGETHER] = np.frombuffer(counts, np.float32)[:len(seen) - start]
+    return seen.reshape(-1, 2)
+
 
+def learn_mixer(grams: DataFrame, seen: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of the predictors, averaged over the partitions that learn them, and the refinement."""
     def mixers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, outcomes, learned = np.tile(FIRST_WEIGHTS, (GATES, 1)), np.zeros((GATES, BUCKETS, 2)), 0
         for batch in batches:
             keys, counts = columns(batch)
-            learn_online(weights, outcomes, shared.value, keys, counts)
+            learn_online(weights, outcomes, seen.value, keys, counts)
             learned += len(keys)
         if learned:
             yield pa.RecordBatch.from_arrays(
@@ -258,10 +275,10 @@ def train(grams: DataFrame, bits: int) -> Model:
     outcomes = values[split:].reshape(GATES, BUCKETS, 2)
     expected = 1 / (1 + np.exp(-(np.arange(BUCKETS) - BUCKETS // 2) / 2))
     refined = (outcomes[..., 1] + 2 * expected) / (outcomes.sum(axis=-1) + 2)
-    return Model(seen, (values[:split] / learned).reshape(GATES, PREDICTORS), refined)
+    return (values[:split] / learned).reshape(GATES, PREDICTORS), refined
 
 
-def score_documents(docs: DataFrame, held_out, bits: int = 20, frequent_words: int = 100_000) -> DataFrame:
+def score_documents(docs: DataFrame, held_out, bits: int = 19, frequent_words: int = 100_000) -> DataFrame:
     """Score every document with models learned from those for which ``held_out`` is false.
 
     ``docs`` has doc_id and text. Tokens are the words of the text with A-Z in
@@ -278,7 +295,8 @@ def score_documents(docs: DataFrame, held_out, bits: int = 20, frequent_words: i
                      .groupBy("word", "key").agg(F.sum("count").alias("count")), "language-counts")
     words, grams = counted.where("word").select("key", "count"), counted.where("not word").select("key", "count")
     tokens, kinds = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    model = spark.sparkContext.broadcast(train(grams, bits))
+    seen = spark.sparkContext.broadcast(learn_contexts(grams, bits))
+    weights, refined = learn_mixer(grams, seen)
     top = words.orderBy(F.desc("count"), "key").limit(frequent_words).toPandas().sort_values("key")
     frequent = spark.sparkContext.broadcast(Words(top["key"].to_numpy(np.int64), np.log10(top["count"].to_numpy(float) + 0.1)))
 
@@ -286,7 +304,7 @@ def score_documents(docs: DataFrame, held_out, bits: int = 20, frequent_words: i
         for batch, texts in chunks(batches):
             keys, starts = runs(texts)
             codes, distinct = pd.factorize(keys)
-            scores = np.add.reduceat(log_probability(model.value, distinct)[codes], starts)
+            scores = np.add.reduceat(log_probability(Model(seen.value, weights, refined), distinct)[codes], starts)
             tokens, lengths = word_keys(texts)
             ends = np.cumsum(lengths)
             place = np.searchsorted(frequent.value.keys, tokens)
