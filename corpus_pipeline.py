@@ -18,16 +18,18 @@ from playlens.llm.mixing import mix_sources
 from playlens.llm.simhash import keep_one_of_each
 from playlens.llm.texts import read_table, stored
 
-# Stages that cut lines bring the length column up to date.
-TEXT_LENGTH = F.length("text").cast("long")
+
+def with_length(docs: DataFrame) -> DataFrame:
+    """Bring the length column up to date after lines have been cut."""
+    return docs.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return keep_good_documents(docs).withColumn("n_chars", TEXT_LENGTH)
+    return with_length(keep_good_documents(docs))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return without_repeated_passages(docs).withColumn("n_chars", TEXT_LENGTH)
+    return with_length(without_repeated_passages(docs))
 
 
 def simhash_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ END_OF_TEXT = xxh64_intdigest(EDGE) - 2**63
 SEEN_TIMES = (1, 3, 10, 40, 200)
 GATES = 8 * (len(SEEN_TIMES) + 1) ** 2
 BUCKETS = 33
-TEXT_AT_ONCE = 4_000_000
+TEXT_AT_ONCE = 8_000_000
 KEYS_AT_ONCE = 2_000_000
 PLACES_TOGETHER = 1 << 16
 
@@ -47,8 +47,10 @@ PLACES_TOGETHER = 1 << 16
 class Model(NamedTuple):
     """What the corpus has taught; all tables have a fixed size."""
 
-    seen: np.ndarray
-    """How often each hashed context was followed by a 0 and a 1."""
+    odds: np.ndarray
+    """Log odds of a 1 after each hashed context."""
+    often: np.ndarray
+    """How often each context has been seen, as a place in SEEN_TIMES."""
     weights: np.ndarray
     """Mixing weights of the predictors for each gate."""
     refined: np.ndarray
@@ -154,20 +156,13 @@ def slots(seen_before: np.ndarray, keys: np.ndarray, bit: int, bits: int) -> np.
     return (mixed >> np.uint64(64 - bits)).astype(np.int64) + (np.arange(PREDICTORS) << bits)[:, None]
 
 
-def predict(seen: np.ndarray, seen_before: np.ndarray, keys: np.ndarray, bit: int, own: np.ndarray | int = 0):
-    """The predictors' log odds that ``bit`` of each key's byte is set, the gate of each key, and the bit.
+def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return np.log((ones + 0.02) / (zeros + 0.02))
 
-    ``own`` of the counts are the keys' own and left out, so that training
-    does not predict a byte from itself.
-    """
-    bits = (len(seen) // PREDICTORS).bit_length() - 1
-    value = (keys >> (7 - bit)) & 1
-    counts = seen[slots(seen_before, keys, bit, bits)]
-    zeros = np.maximum(counts[..., 0] - own * (1 - value), 0)
-    ones = np.maximum(counts[..., 1] - own * value, 0)
-    times = np.digitize((zeros + ones)[-2:], SEEN_TIMES)
-    gate = 8 * (times[0] * (len(SEEN_TIMES) + 1) + times[1]) + bit
-    return np.log((ones + 0.02) / (zeros + 0.02)), gate, value
+
+def gates(often: np.ndarray, bit: int) -> np.ndarray:
+    """The set of mixing weights for each key, by how often its two longest contexts have been seen."""
+    return 8 * (often[-2].astype(np.int64) * (len(SEEN_TIMES) + 1) + often[-1]) + bit
 
 
 def bucket(odds: np.ndarray) -> np.ndarray:
@@ -180,13 +175,15 @@ def mix(weights: np.ndarray, odds: np.ndarray, gate: np.ndarray) -> np.ndarray:
 
 def log_probability(model: Model, keys: np.ndarray) -> np.ndarray:
     """log10 of the probability of each key's last byte after the bytes before it."""
-    score, seen_before = np.zeros(len(keys)), contexts(keys)
+    probability, seen_before = np.ones(len(keys)), contexts(keys)
+    bits = (len(model.odds) // PREDICTORS).bit_length() - 1
     for bit in range(8):
-        odds, gate, value = predict(model.seen, seen_before, keys, bit)
-        mixed = mix(model.weights, odds, gate)
-        set_probability = (1 / (1 + np.exp(-mixed)) + model.refined[gate, bucket(mixed)]) / 2
-        score += np.log10(np.where(value, set_probability, 1 - set_probability))
-    return score
+        places = slots(seen_before, keys, bit, bits)
+        gate = gates(model.often[places[-2:]], bit)
+        mixed = mix(model.weights, model.odds[places], gate)
+        is_set = (1 / (1 + np.exp(-mixed)) + model.refined[gate, bucket(mixed)]) / 2
+        probability *= np.where(keys >> (7 - bit) & 1, is_set, 1 - is_set)
+    return np.log10(probability)
 
 
 def count_contexts(seen: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> None:
@@ -200,15 +197,21 @@ def count_contexts(seen: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> No
 def learn_online(weights: np.ndarray, outcomes: np.ndarray, seen: np.ndarray, keys: np.ndarray,
                  counts: np.ndarray, rate: float = 0.05, step: int = 2048) -> None:
     """Pass over byte runs once, correcting weights after each step and tallying how predictions came true."""
+    bits = (len(seen) // PREDICTORS).bit_length() - 1
     for start in range(0, len(keys), step):
         now, own = keys[start:start + step], counts[start:start + step]
-        importance, seen_before = own, contexts(now)
+        seen_before = contexts(now)
         for bit in range(8):
-            odds, gate, value = predict(seen, seen_before, now, bit, own=1)
+            value = (now >> (7 - bit)) & 1
+            known = seen[slots(seen_before, now, bit, bits)]
+            # Without the keys' own counts, so that no byte is predicted from itself.
+            zeros = np.maximum(known[..., 0] - own * (1 - value), 0)
+            ones = np.maximum(known[..., 1] - own * value, 0)
+            odds, gate = log_odds(zeros, ones), gates(np.digitize((zeros + ones)[-2:], SEEN_TIMES), bit)
             mixed = mix(weights, odds, gate)
             np.add.at(outcomes, (gate, bucket(mixed), value), own)
-            error = importance * (value - 1 / (1 + np.exp(-mixed)))
-            share = np.bincount(gate, importance, GATES)[gate]
+            error = own * (value - 1 / (1 + np.exp(-mixed)))
+            share = np.bincount(gate, own, GATES)[gate]
             np.add.at(weights, gate, (rate * error / share * odds).T)
 
 
@@ -295,8 +298,11 @@ def score_documents(docs: DataFrame, held_out, bits: int = 19, frequent_words: i
                      .groupBy("word", "key").agg(F.sum("count").alias("count")), "language-counts")
     words, grams = counted.where("word").select("key", "count"), counted.where("not word").select("key", "count")
     tokens, kinds = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    seen = spark.sparkContext.broadcast(learn_contexts(grams, bits))
-    weights, refined = learn_mixer(grams, seen)
+    seen = learn_contexts(grams, bits)
+    weights, refined = learn_mixer(grams, spark.sparkContext.broadcast(seen))
+    model = spark.sparkContext.broadcast(Model(
+        log_odds(seen[:, 0], seen[:, 1]), np.digitize(seen.sum(axis=1), SEEN_TIMES).astype(np.uint8),
+        weights.astype(np.float32), refined.astype(np.float32)))
     top = words.orderBy(F.desc("count"), "key").limit(frequent_words).toPandas().sort_values("key")
     frequent = spark.sparkContext.broadcast(Words(top["key"].to_numpy(np.int64), np.log10(top["count"].to_numpy(float) + 0.1)))
 
@@ -304,7 +310,7 @@ def score_documents(docs: DataFrame, held_out, bits: int = 19, frequent_words: i
         for batch, texts in chunks(batches):
             keys, starts = runs(texts)
             codes, distinct = pd.factorize(keys)
-            scores = np.add.reduceat(log_probability(Model(seen.value, weights, refined), distinct)[codes], starts)
+            scores = np.add.reduceat(log_probability(model.value, distinct)[codes], starts)
             tokens, lengths = word_keys(texts)
             ends = np.cumsum(lengths)
             place = np.searchsorted(frequent.value.keys, tokens)
