@@ -146,6 +146,18 @@ def lead_artist(artists) -> Column:
     return F.try_element_at(as_col(artists), F.lit(1))
 
 
+def parse_json(text) -> Column:
+    """The text as VARIANT, NULL unless all of it is one JSON value.
+
+    The parser alone ignores what follows the first value; inside an array and
+    inside an object, such a rest is an error.
+    """
+    value = F.col(text) if isinstance(text, str) else text
+    whole = (F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}"))).isNotNull())
+    return F.when(whole, F.try_parse_json(value))
+
+
 def next_cursor(url) -> Column:
     """Text between 'after=' and the next '&' (or the end); NULL when absent or empty."""
     v = F.regexp_extract(as_col(url), r"after=([^&]*)", 1)

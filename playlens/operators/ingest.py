@@ -30,7 +30,7 @@ def clean_responses(responses: DataFrame) -> DataFrame:
     Copies landed twice count once; if copies of a page disagree, a
     successful one is kept.
     """
-    ok = (F.col("status") == 200) & F.try_parse_json("body").isNotNull()
+    ok = (F.col("status") == 200) & C.parse_json("body").isNotNull()
     best = responses.withColumn("ok", ok).groupBy(*FETCH, "endpoint", "page_no").agg(
         F.max(F.struct("ok", "status", "body")).alias("_b"))
     return best.select(*FETCH, "endpoint", "page_no", F.col("_b.ok").alias("ok"),
@@ -124,13 +124,13 @@ def _track_columns(t: Column) -> dict[str, Column]:
     }
 
 
-def _to_raw(df: DataFrame, values: dict[str, Column]) -> DataFrame:
-    """Project to the raw record: given values, NULL elsewhere."""
+def _to_raw(df: DataFrame, values: dict[str, Column], keep_fetch: bool = False) -> DataFrame:
+    """Project to the raw record: given values, NULL elsewhere; with ``run_ts`` on request."""
     cols = []
     for name, dtype in RAW_FIELDS:
         c = values.get(name)
         cols.append((c if c is not None else F.lit(None)).cast(dtype).alias(name))
-    return df.select(*cols)
+    return df.select(*cols, *(["run_ts"] if keep_fetch else []))
 
 
 def _common(source: str) -> dict[str, Column]:
@@ -162,19 +162,22 @@ def flatten_responses(responses: DataFrame, max_pages: int = MAX_FOLLOWING_PAGES
     return flatten_clean(clean_responses(responses), max_pages)
 
 
-def flatten_clean(clean: DataFrame, max_pages: int = MAX_FOLLOWING_PAGES) -> DataFrame:
-    """``flatten_responses`` over responses already passed through ``clean_responses``."""
+def flatten_clean(clean: DataFrame, max_pages: int = MAX_FOLLOWING_PAGES, keep_fetch: bool = False) -> DataFrame:
+    """``flatten_responses`` over responses already passed through ``clean_responses``.
+
+    ``keep_fetch`` adds ``run_ts``, which tells apart several fetches of one day.
+    """
     profiles = decode_profiles(clean).drop("profile_ok")
     good = fetch_status(clean).where("ok").select(*FETCH).join(profiles, on=FETCH)
 
     plays = _first_page_items(clean, ENDPOINT_PLAYS, PLAYS_BODY).join(good, on=FETCH)
     track = F.col("_item.track")
     plays = _to_raw(plays, {**_common(PLAYS), **_track_columns(track),
-                            "played_at": F.col("_item.played_at")})
+                            "played_at": F.col("_item.played_at")}, keep_fetch)
 
     tops = _first_page_items(clean, ENDPOINT_TOP_TRACKS, TOP_TRACKS_BODY).join(good, on=FETCH)
     tops = _to_raw(tops, {**_common(TOP_TRACKS), **_track_columns(F.col("_item")),
-                          "snapshot_ts": C.snapshot_stamp("run_ts")})
+                          "snapshot_ts": C.snapshot_stamp("run_ts")}, keep_fetch)
 
     def artist_rows(df: DataFrame, source: str, a: str) -> DataFrame:
         art = F.col(a)
@@ -186,7 +189,7 @@ def flatten_clean(clean: DataFrame, max_pages: int = MAX_FOLLOWING_PAGES) -> Dat
             "artist_popularity": art.getField("popularity"),
             "artist_followers": art.getField("followers").getField("total"),
             "artist_genres": F.coalesce(art.getField("genres"), F.array().cast("array<string>")),
-        })
+        }, keep_fetch)
 
     top_artists = artist_rows(
         _first_page_items(clean, ENDPOINT_TOP_ARTISTS, TOP_ARTISTS_BODY).join(good, on=FETCH),
@@ -210,21 +213,21 @@ def profile_records(responses: DataFrame) -> DataFrame:
 def ingest_manifest(responses: DataFrame, raw: DataFrame | None = None) -> DataFrame:
     """Per fetch: rows per feed, the landing keys of non-empty feeds, and ``ok``.
 
-    ``raw`` is the batch's flattened records (computed when not given). Keys
+    ``raw`` is the batch's flattened records with ``run_ts`` (computed when not given). Keys
     are listed in the order plays, top tracks, top artists, followed artists.
     """
     clean = clean_responses(responses)
-    return manifest_from_clean(clean, flatten_clean(clean) if raw is None else raw)
+    return manifest_from_clean(clean, flatten_clean(clean, keep_fetch=True) if raw is None else raw)
 
 
 def manifest_from_clean(clean: DataFrame, raw: DataFrame) -> DataFrame:
     """``ingest_manifest`` over cleaned responses and their flattened records."""
-    counts = raw.groupBy("user_id", "run_date").agg(*[
+    counts = raw.groupBy(*FETCH).agg(*[
         F.count_if(F.col("source") == s).alias(n) for s, n in [
             (PLAYS, "recent_count"), (TOP_TRACKS, "top_tracks_count"),
             (TOP_ARTISTS, "top_artists_count"), (FOLLOWED, "followed_artists_count")]])
     base = fetch_status(clean).withColumn("run_date", F.to_date("run_ts"))
-    out = base.join(counts, on=["user_id", "run_date"], how="left")
+    out = base.join(counts, on=FETCH, how="left")
     feeds = [(PLAYS, "recent_count"), (TOP_TRACKS, "top_tracks_count"),
              (TOP_ARTISTS, "top_artists_count"), (FOLLOWED, "followed_artists_count")]
     filled = {n: F.coalesce(F.col(n), F.lit(0)).cast("bigint") for _, n in feeds}

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playlens.functions.columns import parse_json
 from playlens.schemas import FEED_TAGS, LANDED_FIELDS, RAW_COLUMNS
 
 KEY_DATE_PATTERN = r"raw/(\d{4})/(\d{2})/(\d{2})/"
@@ -63,7 +64,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     'bad_source' (source missing or not a feed tag).
     """
     line = F.col("line")
-    parsed = lines.withColumn("_v", F.when(line.rlike(r"^\s*\{"), F.try_parse_json(line)))
+    parsed = lines.withColumn("_v", F.when(line.rlike(r"^\s*\{"), parse_json(line)))
     type_ok = None
     for name, dtype in LANDED_FIELDS:
         c = _value_ok(name, dtype)
@@ -94,6 +95,11 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     return bad.select("object_key", "line_no", "line", "reason")
 
 
+def loadable_lines(lines: DataFrame) -> DataFrame:
+    """The lines that ``load_lines`` accepts, as they are."""
+    return classify_lines(lines).where(F.col("reason").isNull()).select(*lines.columns)
+
+
 def _json_type(t: Column) -> Column:
     """Catalog notation of one JSON value's type; NULL for JSON null."""
     return (F.when(t.isin(*_INT_TYPES), F.lit("bigint"))
@@ -111,7 +117,7 @@ def discover_schema(lines: DataFrame) -> DataFrame:
     Widest type: integers and fractional numbers widen to double; strings
     mixed with any other kind give string; a key that is always null is string.
     """
-    parsed = lines.select(F.try_parse_json("line").alias("_v")).where(
+    parsed = lines.select(parse_json("line").alias("_v")).where(
         F.expr("schema_of_variant(_v) LIKE 'OBJECT%'"))
     kv = parsed.select(F.explode(F.expr("try_variant_get(_v, '$', 'map<string,variant>')")).alias("key", "value"))
     typed = kv.select(F.col("key").alias("column_name"),
@@ -166,16 +172,16 @@ def widest_type(a: str | None, b: str | None) -> str:
     return _WIDENING.get((a, b), "string")
 
 
-def evolve_columns(old: list[tuple[str, str]], new: list[tuple[str, str]]) -> list[tuple[str, str]]:
+def evolve_columns(old: list[tuple[str, str]], new: list[tuple[str, str | None]]) -> list[tuple[str, str]]:
     """Evolved column list: old order first, new columns appended, types widened,
-    vanished columns kept."""
+    vanished columns kept. A new type of None (only nulls seen) changes nothing."""
     merged = dict(old)
     order = [n for n, _ in old]
     for name, t in new:
         if name in merged:
             merged[name] = widest_type(merged[name], t)
         else:
-            merged[name] = t
+            merged[name] = t or "string"
             order.append(name)
     return [(n, merged[n]) for n in order]
 
@@ -191,7 +197,7 @@ def union_evolved(records: DataFrame, lines: DataFrame, discovered: list[tuple[s
     """
     old = [(f.name, f.dataType.simpleString()) for f in records.schema.fields if f.name != "run_date"]
     evolved = evolve_columns(old, discovered)
-    parsed = lines.withColumn("_v", F.try_parse_json("line")).where(
+    parsed = lines.withColumn("_v", parse_json("line")).where(
         F.expr("schema_of_variant(_v) LIKE 'OBJECT%'"))
     new_rows = parsed.select(
         *[F.expr(f"try_variant_get(_v, '$.{n}', '{t}')").alias(n) for n, t in evolved],

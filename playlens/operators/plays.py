@@ -60,10 +60,14 @@ def album_rollup(plays: DataFrame) -> DataFrame:
     return agg.withColumn("popularity_gap", F.col("avg_popularity") - overall)
 
 
-def approx_artist_reach(plays: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct listeners per lead artist (HyperLogLog++, relative error ``rsd``)."""
+def approx_artist_reach(plays: DataFrame, lg_buckets: int = 14) -> DataFrame:
+    """Estimated distinct listeners per lead artist.
+
+    HyperLogLog sketches with 2 ** ``lg_buckets`` buckets (relative error about
+    0.8 %) start small, so that artists with few listeners cost little.
+    """
     return plays.where(F.col("artist_id").isNotNull()).groupBy("artist_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("listeners_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_buckets)).cast("double").alias("listeners_estimate"))
 
 
 def approx_daily_distinct_tracks(plays: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -3,9 +3,8 @@
 Both jobs turn the play history into fixed-width feature vectors with
 DataFrame aggregations (one row per listener, or per artist) and fit a Spark
 ML model over them, so training is distributed like any other stage. The
-genre vocabulary that sets the vector width is the ``vocabulary`` genres with
-the most plays; every other genre is pooled into one extra slot, so no play
-is dropped from a feature.
+genre vocabulary that sets the vector width holds every known genre; where a
+caller asks for fewer, the others are pooled into one extra slot.
 """
 
 from __future__ import annotations
@@ -22,14 +21,13 @@ OTHER = "_other"
 MAINSTREAM_POPULARITY = 60
 
 
-def genre_vocabulary(plays_with_genre: DataFrame, size: int, weight: str | None = None) -> list[str]:
-    """The ``size`` known genres with the most plays (ties: the smaller genre);
-    each row counts once, or ``weight`` plays. A list of at most ``size`` names
-    reaches the Spark driver."""
+def genre_vocabulary(plays_with_genre: DataFrame, size: int | None = None, weight: str | None = None) -> list[str]:
+    """All known genres, most played first (ties: the smaller genre), or the first ``size``;
+    each row counts once, or ``weight`` plays. Only the names reach the Spark driver."""
     plays = F.count(F.lit(1)) if weight is None else F.sum(weight)
     top = (plays_with_genre.where(F.col("genre").isNotNull()).groupBy("genre").agg(plays.alias("count"))
-           .orderBy(F.col("count").desc(), F.col("genre")).limit(size))
-    return [r["genre"] for r in top.collect()]
+           .orderBy(F.col("count").desc(), F.col("genre")))
+    return [r["genre"] for r in (top if size is None else top.limit(size)).collect()]
 
 
 def _slot(genre: F.Column, vocab: list[str]) -> F.Column:
@@ -62,7 +60,7 @@ def listener_features(plays: DataFrame, genres: DataFrame, vocab: list[str]) ->
     return summary.join(shares, "user_id", "left").na.fill(0.0, [f"share_{i}" for i in range(len(slot_cols))])
 
 
-def listener_taste_clusters(plays: DataFrame, genres: DataFrame, k: int = 4, vocabulary: int = 16,
+def listener_taste_clusters(plays: DataFrame, genres: DataFrame, k: int = 4, vocabulary: int | None = None,
                             seed: int = 7) -> DataFrame:
     """Cluster listeners with k-means over their genre shares and popularity mix.
 
@@ -81,14 +79,9 @@ def listener_taste_clusters(plays: DataFrame, genres: DataFrame, k: int = 4, voc
     prepared = assembler.transform(feats.select(
         "*", (F.coalesce(F.col("avg_popularity"), F.lit(0.0)) / 100.0).alias("_pop"),
         F.coalesce(F.col("mainstream_share"), F.lit(0.0)).alias("_main"),
-        F.coalesce(F.col("explicit_share"), F.lit(0.0)).alias("_explicit"))).persist()
-    try:
-        listeners = prepared.count()
-        model = KMeans(k=max(1, min(k, listeners)), seed=seed, featuresCol="features",
-                       predictionCol="cluster").fit(prepared)
-        clustered = model.transform(prepared)
-    finally:
-        prepared.unpersist()
+        F.coalesce(F.col("explicit_share"), F.lit(0.0)).alias("_explicit"))).checkpoint()
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(prepared)
+    clustered = model.transform(prepared)
     top = (rows.where(F.col("genre").isNotNull()).groupBy("user_id", "genre").agg(F.count(F.lit(1)).alias("_n"))
            .groupBy("user_id").agg(F.min(F.struct((-F.col("_n")).alias("n"), F.col("genre").alias("g")))
                                    .getField("g").alias("top_genre")))
@@ -166,7 +159,7 @@ def _genre_index(vocab: list[str]) -> F.Column:
 
 
 def fit_genre_model(train: DataFrame, vocab: list[str], reg: float = 0.01, iterations: int = 100,
-                    tol: float = 1e-4):
+                    tol: float = 1e-6):
     """Multinomial logistic regression from artist features to the vocabulary genre.
     Each solver iteration is one distributed pass over the training artists."""
     lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
@@ -181,7 +174,7 @@ def _predict(model, df: DataFrame, vocab: list[str]) -> DataFrame:
                       .alias("predicted_genre"), F.array_max(probs).alias("confidence"))
 
 
-def _training_frame(plays: DataFrame, genres: DataFrame, vocabulary: int):
+def _training_frame(plays: DataFrame, genres: DataFrame, vocabulary: int | None):
     """Artist features with their class; the play edges are checkpointed so the
     play history is read and deduplicated once."""
     edges = play_edges(plays).checkpoint()
@@ -190,11 +183,11 @@ def _training_frame(plays: DataFrame, genres: DataFrame, vocabulary: int):
     return feats.join(genres, "artist_id", "left").withColumn("label", _genre_index(vocab)), vocab
 
 
-def genre_imputation(plays: DataFrame, genres: DataFrame, vocabulary: int = 32) -> DataFrame:
+def genre_imputation(plays: DataFrame, genres: DataFrame, vocabulary: int | None = None) -> DataFrame:
     """Predict a primary genre for every played artist with no known genre.
 
-    Trained on played artists whose genre is one of the ``vocabulary`` most
-    played genres. Returns ``artist_id, plays, predicted_genre, confidence``
+    Trained on all played artists with a known genre, or on those with one of
+    the ``vocabulary`` most played genres where that is given. Returns ``artist_id, plays, predicted_genre, confidence``
     (the predicted genre's probability).
     """
     feats, vocab = _training_frame(plays, genres, vocabulary)
@@ -208,7 +201,7 @@ def genre_imputation(plays: DataFrame, genres: DataFrame, vocabulary: int = 32)
         feats.unpersist()
 
 
-def held_out_accuracy(plays: DataFrame, genres: DataFrame, vocabulary: int = 32,
+def held_out_accuracy(plays: DataFrame, genres: DataFrame, vocabulary: int | None = None,
                       test_share: float = 0.25, seed: int = 11) -> float:
     """Accuracy on known artists held out of training, split by a hash of the
     artist id so the split is the same on every run."""

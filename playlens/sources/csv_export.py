@@ -26,24 +26,20 @@ def header_line(columns) -> str:
 def export_csv(spark: SparkSession, df: DataFrame, path: str) -> None:
     """Write ``df`` as a quoted CSV extract, replacing the previous one.
 
-    Row order is kept: rows are numbered in the DataFrame's order, the header
-    gets the lowest number, and a range-partitioned sort writes ordered part
-    files (``part-00000`` first), so concatenating the parts in name order gives
-    the extract. No single task has to hold a large extract.
+    Rows are written in the order of ``df``, and every part file starts with
+    the header. An extract without rows is one file with the header alone.
     """
-    lines = df.select(F.monotonically_increasing_id().alias("_seq"),
-                      F.concat_ws(",", *[_quoted(F.col(f"`{c}`")) for c in df.columns]).alias("value"))
-    head = spark.createDataFrame([(-1, header_line(df.columns))], "_seq bigint, value string")
-    out = head.unionByName(lines).orderBy("_seq").select("value")
-    out.write.mode("overwrite").option("encoding", "UTF-8").text(path)
+    header = header_line(df.columns)
+    line = F.concat_ws(",", *[_quoted(F.col(f"`{c}`")) for c in df.columns])
+    # The low 33 bits count the rows within a partition.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    lines = df.select(F.when(first, F.concat(F.lit(header + "\n"), line)).otherwise(line).alias("value"))
+    if df.isEmpty():
+        lines = spark.createDataFrame([(header,)], "value string")
+    lines.write.mode("overwrite").option("encoding", "UTF-8").text(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read an extract back in order: doubled quotes unescaped, an empty unquoted field as NULL."""
-    header = header_line(schema.fieldNames())
-    lines = spark.read.text(path).withColumn("_file", F.col("_metadata.file_name"))
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    parsed = lines.where(F.col("value") != header).select(
-        F.from_csv("value", ddl, {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
-                                  "ignoreTrailingWhiteSpace": "false"}).alias("_r"))
-    return parsed.select("_r.*")
+    """Read an extract back: line breaks and quotes as they were, an empty unquoted field as NULL."""
+    return spark.read.csv(path, schema=schema, header=True, multiLine=True, escape='"', nullValue="\x00",
+                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)

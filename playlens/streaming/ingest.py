@@ -2,14 +2,15 @@
 
 Responses arrive in fetch-time order and a fetch (listener, fetch time) may
 be spread over several micro-batches, but all of a fetch's responses come
-before any later fetch time. A fetch is therefore complete once a later fetch
-time has been seen. Each micro-batch:
+before any later fetch time. A listener may be fetched several times a day,
+and those fetches share their landing files, so a day is landed as a whole: it
+is complete once a fetch of a later day has been seen. Each micro-batch:
 
 1. adds the responses held back by the previous batch;
-2. flattens and lands every fetch older than the newest fetch time seen, as
+2. flattens and lands every fetch of days before the newest fetch day seen, as
    NDJSON per fetch day, feed and listener (replacing only those files), and
    writes those fetches' manifest rows;
-3. holds back the responses at the newest fetch time for the next batch.
+3. holds back the responses of the newest fetch day for the next batch.
 
 ``flush`` lands what is still held back once the stream has been drained.
 Held responses are keyed by batch id; landed files and manifest rows are
@@ -50,9 +51,9 @@ class ResponseIngest:
 
     def land(self, responses: DataFrame) -> None:
         clean = ingest.clean_responses(responses).persist()
-        rows = ingest.flatten_clean(clean).persist()
+        rows = ingest.flatten_clean(clean, keep_fetch=True).persist()
         try:
-            raw_zone.write_raw_zone(rows, self.root, replace="file")
+            raw_zone.write_raw_zone(rows.drop("run_ts"), self.root, replace="file")
             (ingest.manifest_from_clean(clean, rows)
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("run_date", "user_id").parquet(self.manifest_path))
@@ -68,11 +69,11 @@ class ResponseIngest:
             pending = pending.unionByName(held)
         pending = pending.persist()
         try:
-            newest = pending.agg(F.max("run_ts")).first()[0]
+            newest = pending.agg(F.max(F.to_date("run_ts"))).first()[0]
             if newest is None:
                 return
-            complete = pending.where(F.col("run_ts") < F.lit(newest))
-            write_batch(pending.where(F.col("run_ts") == F.lit(newest)), self.held_path, batch_id)
+            complete = pending.where(F.to_date("run_ts") < F.lit(newest))
+            write_batch(pending.where(F.to_date("run_ts") == F.lit(newest)), self.held_path, batch_id)
             self.land(complete)
         finally:
             pending.unpersist()
@@ -96,8 +97,3 @@ def ingest_stream(responses: DataFrame, root: str, checkpoint: str, drain: bool
     if drain:
         step.flush(responses.sparkSession)
     return query
-
-
-def read_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Per-fetch manifest rows written by the stream."""
-    return spark.read.parquet(f"{root.rstrip('/')}/manifest")
