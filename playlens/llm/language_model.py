@@ -204,9 +204,9 @@ def learn_online(weights: np.ndarray, outcomes: np.ndarray, seen: np.ndarray, ke
         for bit in range(8):
             value = (now >> (7 - bit)) & 1
             known = seen[slots(seen_before, now, bit, bits)]
-            # Without the keys' own counts, so that no byte is predicted from itself.
-            zeros = np.maximum(known[..., 0] - own * (1 - value), 0)
-            ones = np.maximum(known[..., 1] - own * value, 0)
+            # One occurrence less, so that no byte is predicted from itself.
+            zeros = np.maximum(known[..., 0] - (1 - value), 0)
+            ones = np.maximum(known[..., 1] - value, 0)
             odds, gate = log_odds(zeros, ones), gates(np.digitize((zeros + ones)[-2:], SEEN_TIMES), bit)
             mixed = mix(weights, odds, gate)
             np.add.at(outcomes, (gate, bucket(mixed), value), own)

@@ -56,10 +56,11 @@ def test_word_baseline_equals_a_plain_count(scored):
     assert {r["train_tokens"] for r in got} == {total}
 
 
-def test_model_predicts_new_words_better_than_word_counts(scored):
-    held_out = [r for r in scored[1] if r["held_out"] and r["n_tokens"] > 20]
-    assert held_out and sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
-    assert np.mean([r["bits_per_byte"] for r in held_out]) < 2
+def test_model_comes_near_the_entropy_of_held_out_text(scored):
+    # A word has 4 to 6 of 6 syllables, each as likely; a syllable has 14 / 6 letters on average.
+    entropy = (math.log2(3) + 5 * math.log2(6)) / (5 * 14 / 6 + 1)
+    held_out = [r["bits_per_byte"] for r in scored[1] if r["held_out"] and r["n_tokens"] > 20]
+    assert held_out and entropy * 0.95 < np.mean(held_out) < entropy * 1.2
 
 
 def test_pipeline_hands_documents_from_stage_to_stage(spark, data_root):
