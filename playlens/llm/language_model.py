@@ -15,6 +15,7 @@ each word; frequent words are looked up in memory and all others by a join.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -34,7 +35,6 @@ PREDICTORS = ORDER + 1
 FIRST_WEIGHTS = np.array([0.0, 0.1, 0.2, 0.3, 0.3, 0.2])
 # Starts and ends each text; this byte never occurs in UTF-8.
 EDGE = b"\xff"
-END_OF_TEXT = xxh64_intdigest(EDGE) - 2**63
 # Gates: the bit, and how often its two longest contexts have been seen.
 SEEN_TIMES = (1, 3, 10, 40, 200)
 GATES = 8 * (len(SEEN_TIMES) + 1) ** 2
@@ -92,10 +92,10 @@ def runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def word_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each word, with an end token after each text, and the number of tokens of each text."""
-    words = [text.split() for text in texts]
-    hashes = [[xxh64_intdigest(word) - 2**63 for word in line] + [END_OF_TEXT] for line in words]
-    lengths = np.array([len(line) for line in hashes])
-    return np.fromiter((h for line in hashes for h in line), np.int64, lengths.sum()), lengths
+    words = [[*text.split(), EDGE] for text in texts]
+    lengths = np.array([len(line) for line in words])
+    hashes = np.fromiter(map(xxh64_intdigest, chain.from_iterable(words)), np.uint64, lengths.sum())
+    return hashes.view(np.int64), lengths
 
 
 def total(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -189,9 +189,10 @@ def log_probability(model: Model, keys: np.ndarray) -> np.ndarray:
 def count_contexts(seen: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> None:
     """Add to ``seen`` how often a 0 and a 1 followed each hashed context."""
     seen_before, bits = contexts(keys), (len(seen) // PREDICTORS).bit_length() - 1
+    every_count = np.tile(counts.astype(seen.dtype), PREDICTORS)
     for bit in range(8):
-        value = np.broadcast_to((keys >> (7 - bit)) & 1, seen_before.shape)
-        np.add.at(seen, (slots(seen_before, keys, bit, bits), value), counts)
+        places = 2 * slots(seen_before, keys, bit, bits) + ((keys >> (7 - bit)) & 1)
+        np.add.at(seen.reshape(-1), places.ravel(), every_count)
 
 
 def learn_online(weights: np.ndarray, outcomes: np.ndarray, seen: np.ndarray, keys: np.ndarray,
@@ -209,10 +210,11 @@ def learn_online(weights: np.ndarray, outcomes: np.ndarray, seen: np.ndarray, ke
             ones = np.maximum(known[..., 1] - value, 0)
             odds, gate = log_odds(zeros, ones), gates(np.digitize((zeros + ones)[-2:], SEEN_TIMES), bit)
             mixed = mix(weights, odds, gate)
-            np.add.at(outcomes, (gate, bucket(mixed), value), own)
+            np.add.at(outcomes.reshape(-1), 2 * (BUCKETS * gate + bucket(mixed)) + value, own.astype(float))
             error = own * (value - 1 / (1 + np.exp(-mixed)))
             share = np.bincount(gate, own, GATES)[gate]
-            np.add.at(weights, gate, (rate * error / share * odds).T)
+            for predictor, change in enumerate(rate * error / share * odds):
+                weights[:, predictor] += np.bincount(gate, change, GATES)
 
 
 def columns(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
