@@ -196,6 +196,11 @@ def rounded_mean(total: str, count: str, divisor: int = 1, digits: int = 2) -> C
         f"/ {float(scale)} end")
 
 
+def period_start(date, period: str) -> Column:
+    """First day of the date's day, week (Monday), month or year."""
+    return as_col(date) if period == "day" else F.trunc(as_col(date), period)
+
+
 def week_start(date) -> Column:
     """Monday on or before the date."""
-    return F.trunc(as_col(date), "week")
+    return period_start(date, "week")

@@ -8,6 +8,8 @@ analysis here starts from it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,22 +97,22 @@ def hourly_listening_heatmap(plays: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners"))
 
 
-def mainstream_vs_niche(plays: DataFrame, threshold: int = 60) -> DataFrame:
-    """Weekly plays at or above the popularity threshold against plays below it."""
+def mainstream_vs_niche(plays: DataFrame, threshold: int = 60, period: str = "week") -> DataFrame:
+    """Plays at or above the popularity threshold against plays below it, per day, week, month or year."""
     rows = with_play_time(plays).where(F.col("play_date").isNotNull())
     p = F.col("track_popularity")
-    agg = rows.groupBy(C.week_start("play_date").alias("week_start")).agg(
+    agg = rows.groupBy(C.period_start("play_date", period).alias(f"{period}_start")).agg(
         F.count_if(p >= threshold).alias("mainstream_plays"),
         F.count_if(p < threshold).alias("niche_plays"))
     return agg.withColumn("mainstream_share", F.try_divide(
         F.col("mainstream_plays").cast("double"), F.col("mainstream_plays") + F.col("niche_plays")))
 
 
-def popularity_over_time(plays: DataFrame) -> DataFrame:
-    """Weekly minimum, exact interpolated quartiles, maximum and tier counts of play popularity."""
+def popularity_over_time(plays: DataFrame, period: str = "week") -> DataFrame:
+    """Minimum, exact interpolated quartiles, maximum and tier counts of play popularity per period."""
     rows = with_play_time(plays).where(F.col("play_date").isNotNull())
     tier = C.popularity_tier("track_popularity")
-    agg = rows.groupBy(C.week_start("play_date").alias("week_start")).agg(
+    agg = rows.groupBy(C.period_start("play_date", period).alias(f"{period}_start")).agg(
         F.min("track_popularity").alias("min_pop"),
         F.percentile("track_popularity", [0.25, 0.5, 0.75]).alias("_q"),
         F.max("track_popularity").alias("max_pop"),
@@ -118,7 +120,7 @@ def popularity_over_time(plays: DataFrame) -> DataFrame:
         F.count_if(tier == "Medium").alias("medium"),
         F.count_if(tier == "Low").alias("low"),
         F.count_if(tier == "Unknown").alias("unknown"))
-    return agg.select("week_start", "min_pop", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
+    return agg.select(f"{period}_start", "min_pop", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
                       F.col("_q")[2].alias("p75"), "max_pop", "high", "medium", "low", "unknown")
 
 
@@ -221,46 +223,105 @@ def play_sessions(plays: DataFrame, gap_minutes: int = 30) -> DataFrame:
     return agg.select("user_id", "session_start", "session_end", "plays", "distinct_tracks", "minutes")
 
 
-def taste_evolution(plays: DataFrame) -> DataFrame:
-    """Per listener and week: distinct lead artists, new artists, Jaccard overlap with the
-    previous active week and the change in mean popularity.
+def taste_evolution(plays: DataFrame, period: str = "week") -> DataFrame:
+    """Per listener and day, week, month or year: distinct lead artists, new artists, Jaccard
+    overlap with the previous active period and the change in mean popularity.
 
-    Set overlaps are computed with joins on (listener, week, artist), never by
+    Set overlaps are computed with joins on (listener, period, artist), never by
     collecting a listener's artists into one row.
     """
+    start = f"{period}_start"
     rows = with_play_time(plays).where(F.col("play_date").isNotNull()).withColumn(
-        "week_start", C.week_start("play_date"))
-    weeks = rows.groupBy("user_id", "week_start").agg(F.avg("track_popularity").alias("avg_popularity"))
-    ww = Window.partitionBy("user_id").orderBy("week_start")
-    weeks = weeks.withColumns({"_prev_week": F.lag("week_start").over(ww),
+        start, C.period_start("play_date", period))
+    periods = rows.groupBy("user_id", start).agg(F.avg("track_popularity").alias("avg_popularity"))
+    ww = Window.partitionBy("user_id").orderBy(start)
+    periods = periods.withColumns({"_prev_start": F.lag(start).over(ww),
                                "_prev_avg": F.lag("avg_popularity").over(ww)})
-    ua = rows.where(F.col("artist_id").isNotNull()).select("user_id", "week_start", "artist_id").distinct()
+    ua = rows.where(F.col("artist_id").isNotNull()).select("user_id", start, "artist_id").distinct()
     wa = Window.partitionBy("user_id", "artist_id")
-    ua = ua.withColumn("_new", F.col("week_start") == F.min("week_start").over(wa))
-    nxt = weeks.where(F.col("_prev_week").isNotNull()).select(
-        "user_id", F.col("_prev_week").alias("_pw"), F.col("week_start").alias("_next"))
-    shifted = (ua.join(nxt, on=[ua.user_id == nxt.user_id, ua.week_start == nxt._pw])
-               .select(ua.user_id, F.col("_next").alias("week_start"), ua.artist_id, F.lit(True).alias("_in_prev")))
+    ua = ua.withColumn("_new", F.col(start) == F.min(start).over(wa))
+    nxt = periods.where(F.col("_prev_start").isNotNull()).select(
+        "user_id", F.col("_prev_start").alias("_pw"), F.col(start).alias("_next"))
+    shifted = (ua.join(nxt, on=[ua.user_id == nxt.user_id, ua[start] == nxt._pw])
+               .select(ua.user_id, F.col("_next").alias(start), ua.artist_id, F.lit(True).alias("_in_prev")))
     both = (ua.withColumn("_in_cur", F.lit(True)).drop("_new").alias("a")
-            .join(shifted, on=["user_id", "week_start", "artist_id"], how="full"))
-    counts = both.groupBy("user_id", "week_start").agg(
+            .join(shifted, on=["user_id", start, "artist_id"], how="full"))
+    counts = both.groupBy("user_id", start).agg(
         F.count_if(F.col("_in_cur")).alias("_a"), F.count_if(F.col("_in_prev")).alias("_p"),
         F.count_if(F.col("_in_cur") & F.col("_in_prev")).alias("_i"))
-    news = ua.groupBy("user_id", "week_start").agg(F.count_if("_new").alias("new_artists"))
-    out = weeks.join(counts, on=["user_id", "week_start"], how="left").join(
-        news, on=["user_id", "week_start"], how="left")
+    news = ua.groupBy("user_id", start).agg(F.count_if("_new").alias("new_artists"))
+    out = periods.join(counts, on=["user_id", start], how="left").join(
+        news, on=["user_id", start], how="left")
     a = F.coalesce(F.col("_a"), F.lit(0))
     p = F.coalesce(F.col("_p"), F.lit(0))
     i = F.coalesce(F.col("_i"), F.lit(0))
     union = a + p - i
-    jac = F.when(F.col("_prev_week").isNotNull() & (union > 0), i.cast("double") / union)
+    jac = F.when(F.col("_prev_start").isNotNull() & (union > 0), i.cast("double") / union)
     return out.select(
-        "user_id", "week_start", a.cast("bigint").alias("distinct_artists"),
+        "user_id", start, a.cast("bigint").alias("distinct_artists"),
         F.coalesce(F.col("new_artists"), F.lit(0)).cast("bigint").alias("new_artists"),
         jac.alias("jaccard_prev"), "avg_popularity",
         (F.col("avg_popularity") - F.col("_prev_avg")).alias("popularity_change"))
 
 
+def taste_shift_periods(plays: DataFrame, periods: tuple[str, ...] = ("day", "month", "year")) -> DataFrame:
+    """How listening shifts from period to period, for several lengths of period.
+
+    Plays, listeners, mainstream share and popularity quartiles of each period,
+    with the mean over its listeners of the artists new to them and of the
+    overlap with their previous active period.
+    """
+    rows = with_play_time(plays).where(F.col("play_date").isNotNull())
+
+    def shifts(period: str) -> DataFrame:
+        start = f"{period}_start"
+        volume = rows.groupBy(C.period_start("play_date", period).alias(start)).agg(
+            F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners"))
+        taste = taste_evolution(plays, period).groupBy(start).agg(
+            F.avg("new_artists").alias("avg_new_artists"), F.avg("jaccard_prev").alias("avg_overlap"))
+        return (volume.join(mainstream_vs_niche(plays, period=period), start)
+                .join(popularity_over_time(plays, period), start).join(taste, start)
+                .select(F.lit(period).alias("period"), F.col(start).alias("period_start"), "plays", "listeners",
+                        "mainstream_share", "p25", "p50", "p75", "avg_new_artists", "avg_overlap"))
+
+    return reduce(DataFrame.unionByName, map(shifts, periods))
+
+
+def yearly_recap(plays: DataFrame, artist_genres: DataFrame) -> DataFrame:
+    """Each listener's year: volume, favourites, new artists, busiest day and longest streak.
+
+    ``artist_genres`` is as in ``listener_genre_profile``. Plays are counted once
+    per listener, year and track, artist, genre or day; everything else follows
+    from these counts. Favourites with equal plays go to the smaller text.
+    """
+    rows = (with_play_time(plays).where(F.col("play_date").isNotNull())
+            .join(artist_genres, on="artist_id", how="left"))
+    values = {"track": F.col("track_id"), "artist": F.col("artist_id"), "genre": C.primary_genre("_genres"),
+              "day": F.col("play_date").cast("string")}
+    facts = F.array(*[F.struct(F.lit(kind).alias("kind"), value.alias("value")) for kind, value in values.items()])
+    counted = (rows.select("user_id", F.year("play_date").alias("year"), "track_duration_ms", F.explode(facts).alias("_f"))
+               .select("user_id", "year", "track_duration_ms", "_f.kind", "_f.value").where(F.col("value").isNotNull())
+               .groupBy("user_id", "year", "kind", "value")
+               .agg(F.count(F.lit(1)).alias("plays"), F.sum("track_duration_ms").alias("_ms")))
+    of = lambda kind, value: F.when(F.col("kind") == kind, value)
+    ever = Window.partitionBy("user_id", "kind", "value")
+    in_order = Window.partitionBy("user_id", "year", "kind").orderBy("value")
+    run = Window.partitionBy("user_id", "year", "kind", "_run")
+    counted = (counted.withColumn("_new", F.col("year") == F.min("year").over(ever))
+               .withColumn("_run", F.date_sub(of("day", F.to_date("value")), F.row_number().over(in_order)))
+               .withColumn("_streak", F.count(F.lit(1)).over(run)))
+    top = lambda kind: F.min(of(kind, F.struct((-F.col("plays")).alias("n"), "value")))["value"]
+    return counted.groupBy("user_id", "year").agg(
+        F.sum(of("day", F.col("plays"))).alias("plays"),
+        (F.coalesce(F.sum(of("day", F.col("_ms"))), F.lit(0)) / F.lit(60000.0)).alias("minutes"),
+        F.count_if(F.col("kind") == "track").alias("distinct_tracks"),
+        F.count_if(F.col("kind") == "artist").alias("distinct_artists"),
+        F.count_if((F.col("kind") == "artist") & F.col("_new")).alias("new_artists"),
+        top("track").alias("top_track_id"), top("artist").alias("top_artist_id"), top("genre").alias("top_genre"),
+        F.to_date(top("day")).alias("busiest_day"),
+        F.max(of("day", F.col("_streak"))).cast("int").alias("longest_streak"))
+
+
 def listener_genre_profile(plays: DataFrame, artist_genres: DataFrame) -> DataFrame:
     """Each listener's plays per primary genre of the lead artist, with shares.
 

@@ -26,51 +26,36 @@ def profile_versions(days: DataFrame) -> DataFrame:
     """Versions from known profile days: consecutive days with the same country form one.
 
     The window runs over one row per listener-day. NULL country is a value of
-    its own. Keeps the last day of each version in ``_last_day`` so later
-    merges can extend it.
+    its own.
     """
     w = Window.partitionBy("user_id").orderBy("run_date")
     changed = ~F.lag("user_country").over(w).eqNullSafe(F.col("user_country"))
     marked = days.withColumn("_chg", F.when(F.lag("run_date").over(w).isNull() | changed, 1).otherwise(0))
     marked = marked.withColumn("_ver", F.sum("_chg").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     ver = marked.groupBy("user_id", "_ver").agg(
-        F.min("run_date").alias("valid_from"), F.max("run_date").alias("_last_day"),
+        F.min("run_date").alias("valid_from"),
         F.min_by("user_followers", "run_date").alias("followers_first"),
         F.max_by("user_followers", "run_date").alias("followers_last"),
         F.max_by("user_country", "run_date").alias("user_country"))
     wv = Window.partitionBy("user_id").orderBy("valid_from")
     ver = ver.withColumn("valid_to", F.lead("valid_from").over(wv))
-    return ver.select("user_id", "user_country", "valid_from", "valid_to",
-                      F.col("valid_to").isNull().alias("is_current"), "followers_first", "followers_last",
-                      "_last_day")
+    return ver.withColumn("is_current", F.col("valid_to").isNull()).select(*HISTORY_COLUMNS)
 
 
-def merge_profile_history(history: DataFrame | None, days: DataFrame) -> DataFrame:
-    """Merge newly known profile days into a version table.
+def merge_profile_days(known: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Known profile days after a delivery; a day known from both keeps its greatest profile."""
+    return known.unionByName(delivered).groupBy("user_id", "run_date").agg(
+        F.max(F.struct("user_followers", "user_country")).alias("_p")).select(
+        "user_id", "run_date", "_p.user_country", "_p.user_followers")
 
-    Closed versions stay as they are. A listener's current version is
-    re-expanded into its first and last day and recomputed together with the
-    new days, so a new day with the same country extends it and a different
-    country closes it (``valid_to`` = the new day) and opens a new version.
-    Days on or before a listener's last merged day are ignored, so merging the
-    same days again changes nothing.
-    """
-    if history is None:
-        return profile_versions(days)
-    closed = history.where(~F.col("is_current"))
-    current = history.where(F.col("is_current"))
-    first = current.select("user_id", F.col("valid_from").alias("run_date"), "user_country",
-                           F.col("followers_first").alias("user_followers"))
-    last = current.where(F.col("_last_day") > F.col("valid_from")).select(
-        "user_id", F.col("_last_day").alias("run_date"), "user_country",
-        F.col("followers_last").alias("user_followers"))
-    horizon = history.groupBy("user_id").agg(F.max("_last_day").alias("_h"))
-    fresh = days.join(horizon, on="user_id", how="left").where(
-        F.col("_h").isNull() | (F.col("run_date") > F.col("_h"))).drop("_h")
-    recomputed = profile_versions(first.unionByName(last).unionByName(fresh.select(*first.columns)))
-    return closed.unionByName(recomputed)
 
+def merge_profile_history(history: DataFrame, known: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Bring the versions up to date with delivered profile days.
 
-def listener_profile_history(records: DataFrame) -> DataFrame:
-    """Versioned history of each listener's country, with follower counts at both ends."""
-    return merge_profile_history(None, daily_profiles(records)).select(*HISTORY_COLUMNS)
+    ``known`` holds all known days, the delivered ones included. Only listeners
+    with a delivered day are rebuilt, so days may come late, again or in any
+    order; the versions of all others stay as they are.
+    """
+    touched = delivered.select("user_id").distinct()
+    return history.join(touched, "user_id", "left_anti").unionByName(
+        profile_versions(known.join(touched, "user_id", "left_semi")))

@@ -3,17 +3,20 @@
 Each ``sql/{name}.sql`` reads the input tables registered as views under their
 table names (``listen_records``, ``api_responses``, ...) in a UTC session. The
 statements favour plainness over scale; they are specifications, not jobs.
+``${other}`` in a statement stands for the text of ``sql/other.sql``.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 
 
 def reference_sql(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    return re.sub(r"\$\{(\w+)\}", lambda match: reference_sql(match[1]), text)
 
 
 def reference_sql_names() -> list[str]:

@@ -55,6 +55,56 @@ def genre_composition(df: DataFrame) -> DataFrame:
     return per_genre.select("genre", "artists", (F.col("artists") / total).cast("double").alias("share"))
 
 
+def genre_overlap(df: DataFrame) -> DataFrame:
+    """Artists per listed genre and per pair of genres, from each artist's latest row.
+
+    Every genre of the list counts; an artist without any is 'Unknown'. The lists
+    of equally late rows are pooled. A genre paired with itself counts all its
+    artists. Pairs are made within an artist's own short list only.
+    """
+    latest = F.struct(C.event_instant().alias("_t"), F.col("source").alias("_s"), F.col("user_id").alias("_u"))
+    genres = F.array_distinct(F.array_compact(F.flatten(F.collect_set("artist_genres"))))
+    artists = (df.where(F.col("source").isin(list(ARTIST_FEEDS)) & F.col("artist_id").isNotNull())
+               .groupBy("artist_id", latest.alias("_o")).agg(genres.alias("_g"))
+               .groupBy("artist_id").agg(F.max_by("_g", "_o").alias("_g"))
+               .select(F.when(F.size("_g") > 0, F.col("_g")).otherwise(F.array(F.lit(C.UNKNOWN_TIER))).alias("_g")))
+    pairs = (artists.select(F.explode("_g").alias("genre_a"), "_g")
+             .select("genre_a", F.explode(F.filter("_g", lambda g: g >= F.col("genre_a"))).alias("genre_b"))
+             .groupBy("genre_a", "genre_b").agg(F.count(F.lit(1)).alias("artists")))
+    alone = pairs.where(F.col("genre_a") == F.col("genre_b"))
+    of_a = alone.select("genre_a", F.col("artists").alias("_a"))
+    of_b = alone.select("genre_b", F.col("artists").alias("_b"))
+    either = F.col("_a") + F.col("_b") - F.col("artists")
+    return pairs.join(of_a, "genre_a").join(of_b, "genre_b").select(
+        "genre_a", "genre_b", "artists", (F.col("artists") / artists.agg(F.count(F.lit(1))).scalar()).alias("share"),
+        (F.col("artists") / either).alias("overlap"))
+
+
+def popularity_grids(df: DataFrame) -> DataFrame:
+    """Points per cell of two charts: track duration and artist followers against popularity.
+
+    Tracks and artists count once, by their latest row; of equally late rows the
+    most popular wins. Cells are whole minutes or powers of ten by ten points of
+    popularity. Points that lack a value, or artists without followers, are left out.
+    """
+    latest = F.struct(C.event_instant().alias("_t"), F.col("source").alias("_s"), F.col("user_id").alias("_u"))
+
+    def cells(chart: str, feeds, key: str, popularity: str, size: str, x_from: Column) -> DataFrame:
+        point = F.max(F.struct(latest.alias("_o"), F.col(popularity).alias("popularity"), F.col(size).alias("size")))
+        return (df.where(F.col("source").isin(list(feeds)) & F.col(key).isNotNull())
+                .groupBy(key).agg(point.alias("_p")).select("_p.popularity", "_p.size")
+                .where(F.col("popularity").isNotNull() & F.col("size").isNotNull())
+                .select(F.lit(chart).alias("chart"), x_from.cast("bigint").alias("x_from"),
+                        (F.floor(F.col("popularity") / 10) * 10).cast("int").alias("popularity_from")))
+
+    minutes = F.floor(F.col("size") / 60000)
+    magnitude = F.when(F.col("size") >= 1, F.rpad(F.lit("1"), F.length(F.col("size").cast("string")), F.lit("0")))
+    points = cells("duration", TRACK_FEEDS, "track_id", "track_popularity", "track_duration_ms", minutes).unionByName(
+        cells("followers", ARTIST_FEEDS, "artist_id", "artist_popularity", "artist_followers", magnitude))
+    return (points.where(F.col("x_from").isNotNull())
+            .groupBy("chart", "x_from", "popularity_from").agg(F.count(F.lit(1)).alias("points")))
+
+
 def release_year_distribution(df: DataFrame) -> DataFrame:
     """Distinct top tracks per valid release year and their share of the sum over years."""
     rows = df.where((F.col("source") == TOP_TRACKS) & F.col("release_year").isNotNull()

@@ -8,15 +8,21 @@ Reports use the year-end reporting date of the history, ``REPORT_AS_OF``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlens.operators import colistening, extracts, history as H, plays as P, profiles, quality, snapshots, taste, views
 from playlens.operators.enrich import REPORT_AS_OF, enrich
 from playlens.operators.landed import load_lines
 from playlens.schemas import RAW_COLUMNS
-from playlens.session import checkpoint_root, scratch_path
+from playlens.session import checkpoint_root, scratch_path, stored
 from playlens.sources.tables import read_landed_lines, read_listen_records
 
 
+# What the analyses over stored plays read.
+PLAY_COLUMNS = ["user_id", "played_at", "track_id", "artist_id", "album_id", "album_name",
+                "track_popularity", "track_duration_ms"]
+
+
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_listen_records(spark, tables_dir)
 
@@ -29,6 +35,11 @@ def _plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.dedupe_plays(_records(spark, tables_dir))
 
 
+def _stored_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated plays for jobs that read them several times."""
+    return stored(_plays(spark, tables_dir).select(*PLAY_COLUMNS), "plays")
+
+
 # Enriched records and the views over them.
 
 def enriched_records(spark, tables_dir):
@@ -109,6 +120,14 @@ def genre_composition(spark, tables_dir):
     return snapshots.genre_composition(_processed(spark, tables_dir))
 
 
+def genre_overlap(spark, tables_dir):
+    return snapshots.genre_overlap(_records(spark, tables_dir))
+
+
+def popularity_grids(spark, tables_dir):
+    return snapshots.popularity_grids(_records(spark, tables_dir))
+
+
 def release_year_distribution(spark, tables_dir):
     return snapshots.release_year_distribution(_processed(spark, tables_dir))
 
@@ -144,7 +163,12 @@ def partition_layout_report(spark, tables_dir):
 
 
 def listener_profile_history(spark, tables_dir):
-    return profiles.listener_profile_history(_records(spark, tables_dir))
+    """The stored country history of all earlier fetch days, with the newest day merged into it."""
+    days = stored(profiles.daily_profiles(_records(spark, tables_dir)), "profile-days")
+    newest = days.agg(F.max("run_date")).scalar()
+    earlier, delivered = days.where(F.col("run_date") < newest), days.where(F.col("run_date") == newest)
+    history = stored(profiles.profile_versions(earlier), "profile-history")
+    return profiles.merge_profile_history(history, profiles.merge_profile_days(earlier, delivered), delivered)
 
 
 # Deduplicated plays and what is built on them.
@@ -154,7 +178,7 @@ def dedupe_plays(spark, tables_dir):
 
 
 def album_rollup(spark, tables_dir):
-    return P.album_rollup(_plays(spark, tables_dir))
+    return P.album_rollup(_stored_plays(spark, tables_dir))
 
 
 def approx_artist_reach(spark, tables_dir):
@@ -206,11 +230,21 @@ def listening_streaks(spark, tables_dir):
 
 
 def play_sessions(spark, tables_dir):
-    return P.play_sessions(_plays(spark, tables_dir))
+    return P.play_sessions(_stored_plays(spark, tables_dir))
 
 
 def taste_evolution(spark, tables_dir):
-    return P.taste_evolution(_plays(spark, tables_dir))
+    return P.taste_evolution(_stored_plays(spark, tables_dir))
+
+
+def taste_shift_periods(spark, tables_dir):
+    """Mainstream share, popularity spread and change of artists by day, month and year."""
+    return P.taste_shift_periods(_stored_plays(spark, tables_dir))
+
+
+def yearly_recap(spark, tables_dir):
+    """Each listener's year in review."""
+    return P.yearly_recap(_plays(spark, tables_dir), views.latest_artist_genres(_records(spark, tables_dir)))
 
 
 def listener_genre_profile(spark, tables_dir):

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -52,6 +52,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Rows written to a fresh folder under the checkpoint root and read back.
+
+    For results that a job reads several times: they are computed once, and
+    later steps do not depend on the executors that did it.
+    """
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/playlens/{name}-{uuid.uuid4().hex[:12]}"

@@ -29,6 +29,24 @@ def scan_processed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PROCESSED_SCHEMA).parquet(path).select(*PROCESSED_COLUMNS)
 
 
+def publish_processed(df: DataFrame, name: str, path: str, keys: Sequence[str] = PARTITION_KEYS) -> None:
+    """Publish the table in the catalog, where every SQL session finds it by ``name``.
+
+    The files go to ``path``, a new folder for each publication. An earlier table
+    of that name is replaced in the catalog; its files stay.
+    """
+    (df.hint("rebalance", *keys).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .option("path", path).partitionBy(*keys).saveAsTable(name))
+
+
+def published_feeds(spark: SparkSession, name: str) -> DataFrame:
+    """What a new SQL session finds under ``name``: rows, days and regions of each feed."""
+    return spark.newSession().sql(f"""
+        SELECT source, count(*) AS row_count, count(DISTINCT dt) AS days,
+               count(DISTINCT nullif(region, '')) AS regions, min(dt) AS first_dt, max(dt) AS last_dt
+        FROM {name} GROUP BY source""")
+
+
 def register_processed(spark: SparkSession, path: str, name: str = "processed") -> DataFrame:
     """Make the table queryable by name from SQL and return it."""
     df = scan_processed(spark, path)

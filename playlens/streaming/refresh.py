@@ -71,14 +71,3 @@ def refresh_incremental(lines: DataFrame, table: str, quarantine: str, checkpoin
 def scan_table(spark: SparkSession, table: str) -> DataFrame:
     """The incrementally maintained processed table with the processed columns."""
     return spark.read.schema(TABLE_SCHEMA).parquet(table).select(*PROCESSED_COLUMNS)
-
-
-def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
-    schema = "object_key string, line_no int, line string, reason string, batch_id long"
-    return spark.read.schema(schema).parquet(quarantine).drop("batch_id")
-
-
-def consumed_files(spark: SparkSession, table: str) -> DataFrame:
-    """Rows appended per stream batch (the starting content is batch -1)."""
-    df = spark.read.schema(TABLE_SCHEMA).parquet(table)
-    return df.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
