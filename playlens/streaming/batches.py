@@ -1,10 +1,10 @@
 """Helpers shared by the ``foreachBatch`` steps.
 
-Every streaming job here writes each micro-batch under a ``batch_id``
-partition with dynamic partition overwrite. A batch that is retried after a
-failure (Structured Streaming re-runs the last uncommitted batch with the same
-id) therefore replaces what its earlier attempt wrote instead of adding to it,
-and readers of earlier state only look at ``batch_id < current``.
+Every streaming job here writes each micro-batch to a ``batch_id`` folder of its
+own. A batch that is retried after a failure (Structured Streaming re-runs the
+last uncommitted batch with the same id) therefore replaces what its earlier
+attempt wrote instead of adding to it, and readers of earlier state only look
+at ``batch_id < current``.
 """
 
 from __future__ import annotations
@@ -30,11 +30,17 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType, before: i
     return df if before is None else df.where(F.col("batch_id") < F.lit(before))
 
 
+def latest_batch(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame | None:
+    """Rows of the newest batch written (before ``before``), or None when there is none."""
+    rows = read_batches(spark, path, schema, before)
+    last = None if rows is None else rows.agg(F.max("batch_id")).first()[0]
+    return None if last is None else rows.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch's rows, replacing only the partitions this batch owns."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by, "batch_id").parquet(path))
+    """Write one micro-batch's rows to its own folder, which is committed as a whole."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+       .partitionBy(*partition_by).parquet(f"{path}/batch_id={batch_id}"))
 
 
 def run_available(query_builder, checkpoint: str, trigger_once: bool = True):

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from playlens.operators import ingest
 from playlens.sources import raw_zone
-from playlens.streaming.batches import read_batches, run_available, table_exists, write_batch
+from playlens.streaming.batches import latest_batch, run_available, write_batch
 from playlens.streaming.sources import RESPONSES_SCHEMA
 
 HELD_SCHEMA = T.StructType(list(RESPONSES_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
@@ -42,13 +42,6 @@ class ResponseIngest:
         self.held_path = f"{self.root}/_held"
         self.manifest_path = f"{self.root}/manifest"
 
-    def _held_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        held = read_batches(spark, self.held_path, HELD_SCHEMA, before=batch_id)
-        if held is None:
-            return None
-        last = held.agg(F.max("batch_id")).first()[0]
-        return None if last is None else held.where(F.col("batch_id") == F.lit(last)).select(*RESPONSE_COLUMNS)
-
     def land(self, responses: DataFrame) -> None:
         clean = ingest.clean_responses(responses).persist()
         rows = ingest.flatten_clean(clean, keep_fetch=True).persist()
@@ -64,7 +57,7 @@ class ResponseIngest:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         pending = batch.select(*RESPONSE_COLUMNS)
-        held = self._held_before(spark, batch_id)
+        held = latest_batch(spark, self.held_path, HELD_SCHEMA, before=batch_id)
         if held is not None:
             pending = pending.unionByName(held)
         pending = pending.persist()
@@ -80,13 +73,9 @@ class ResponseIngest:
 
     def flush(self, spark: SparkSession) -> None:
         """Land the fetches still held back; run once the stream has been drained."""
-        if not table_exists(spark, self.held_path):
-            return
-        held = spark.read.schema(HELD_SCHEMA).parquet(self.held_path)
-        last = held.agg(F.max("batch_id")).first()[0]
-        if last is None:
-            return
-        self.land(held.where(F.col("batch_id") == F.lit(last)).select(*RESPONSE_COLUMNS))
+        held = latest_batch(spark, self.held_path, HELD_SCHEMA)
+        if held is not None:
+            self.land(held)
 
 
 def ingest_stream(responses: DataFrame, root: str, checkpoint: str, drain: bool = True):

@@ -5,9 +5,14 @@ returns the listener's latest 50 plays, so a play can come back on any later
 day. ``PlayDedupe`` emits each play (listener, play instant, track) once, at
 its first delivery, and never again.
 
+Which copy of a play is kept depends on all rows of its fetch day, and these may
+arrive over several micro-batches. A day is therefore complete once a later one
+has been seen; the rows of the newest day are held back for the next batch.
+Readers see them as well, deduplicated as they stand.
+
 The set of plays already emitted is the output table itself, partitioned by
-``play_day`` (the UTC date of the play, ``none`` when it does not parse) and
-``batch_id``. A batch first keeps one row per play within itself (the earliest
+``batch_id`` and ``play_day`` (the UTC date of the play, ``none`` when it does not
+parse). A batch first keeps one row per play of the completed days (the earliest
 fetch day, then the smallest row, as in the batch dedupe), then anti-joins
 against earlier output. Only the play days present in the batch are read from
 that output, so the lookup cost follows the batch, not the whole history.
@@ -16,11 +21,6 @@ that output, so the lookup cost follows the batch, not the whole history.
 recomputes plays, listeners and minutes for exactly the play days they
 touched, from the deduplicated table, and replaces those days in the totals
 table. A late play therefore updates the day it was played.
-
-When every fetch day arrives within one micro-batch (the file-per-day landing
-this package writes), the result equals the batch dedupe exactly. If a day is
-split across micro-batches, a play delivered twice on that day keeps the copy
-that arrived first.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from playlens.operators.plays import dedupe_plays, with_play_key
 from playlens.schemas import PLAYS, RAW_COLUMNS, RAW_SCHEMA
-from playlens.streaming.batches import read_batches, run_available, table_exists, write_batch
+from playlens.streaming.batches import latest_batch, read_batches, run_available, table_exists, write_batch
 
 NO_DAY = "none"
 KEY = ("user_id", "track_id", "_instant", "_text")
@@ -40,6 +40,8 @@ PLAYS_TABLE_SCHEMA = T.StructType(
     list(RAW_SCHEMA.fields)
     + [T.StructField("play_day", T.StringType()), T.StructField("batch_id", T.LongType())])
 
+HELD_SCHEMA = T.StructType(list(RAW_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
+
 TOTALS_SCHEMA = T.StructType([
     T.StructField("plays", T.LongType()),
     T.StructField("listeners", T.LongType()),
@@ -68,33 +70,52 @@ class PlayDedupe:
 
     def __init__(self, plays_path: str):
         self.plays_path = plays_path
-
-    def new_plays(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        spark = batch.sparkSession
-        fresh = _keyed(dedupe_plays(batch))
-        days = _days(_keyed(batch.where(F.col("source") == PLAYS)))
-        seen = read_batches(spark, self.plays_path, PLAYS_TABLE_SCHEMA, before=batch_id)
-        if seen is None or not days:
-            return fresh
-        seen = _keyed(seen.where(F.col("play_day").isin(days)).select(*RAW_COLUMNS))
-        seen = seen.select(*[F.col(c).alias(f"s{c}") for c in (*KEY, "play_day")])
-        cond = [F.col("play_day") == F.col("splay_day")] + [F.col(c).eqNullSafe(F.col(f"s{c}")) for c in KEY]
-        return fresh.join(seen, cond, "left_anti")
+        self.held_path = f"{plays_path}/_newest_day"
+
+    def new_plays(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """Plays among ``rows`` that no batch (before ``before``) has written, with their ``play_day``."""
+        fresh = _keyed(dedupe_plays(rows))
+        days = _days(_keyed(rows))
+        seen = read_batches(rows.sparkSession, self.plays_path, PLAYS_TABLE_SCHEMA, before)
+        if seen is not None and days:
+            seen = _keyed(seen.where(F.col("play_day").isin(days)).select(*RAW_COLUMNS))
+            seen = seen.select(*[F.col(c).alias(f"s{c}") for c in (*KEY, "play_day")])
+            cond = [F.col("play_day") == F.col("splay_day")] + [F.col(c).eqNullSafe(F.col(f"s{c}")) for c in KEY]
+            fresh = fresh.join(seen, cond, "left_anti")
+        return fresh.select(*RAW_COLUMNS, "play_day")
+
+    def held_plays(self, spark: SparkSession) -> DataFrame | None:
+        """Plays new on the newest fetch day, as far as it has arrived."""
+        held = latest_batch(spark, self.held_path, HELD_SCHEMA)
+        return None if held is None else self.new_plays(held)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> list[str]:
-        batch = batch.select(*RAW_COLUMNS).persist()
-        new = self.new_plays(batch, batch_id).select(*RAW_COLUMNS, "play_day").persist()
+        """Write the plays of completed fetch days; returns the play days they touch."""
+        rows = batch.where(F.col("source") == PLAYS).select(*RAW_COLUMNS)
+        held = latest_batch(batch.sparkSession, self.held_path, HELD_SCHEMA, before=batch_id)
+        rows = (rows if held is None else rows.unionByName(held)).persist()
+        newest = F.lit(rows.agg(F.max("run_date")).first()[0]).cast("date")
+        new = self.new_plays(rows.where(F.col("run_date") < newest), batch_id).persist()
         try:
             write_batch(new, self.plays_path, batch_id, ("play_day",))
+            write_batch(rows.where(F.col("run_date") == newest), self.held_path, batch_id)
             return _days(new)
         finally:
             new.unpersist()
-            batch.unpersist()
+            rows.unpersist()
 
 
 def read_plays(spark: SparkSession, plays_path: str) -> DataFrame:
-    """The deduplicated plays written so far, with the raw columns."""
-    return spark.read.schema(PLAYS_TABLE_SCHEMA).parquet(plays_path).select(*RAW_COLUMNS)
+    """The deduplicated plays that have arrived so far, with the raw columns."""
+    return _arrived(spark, plays_path).select(*RAW_COLUMNS)
+
+
+def _arrived(spark: SparkSession, plays_path: str, days: list[str] | None = None) -> DataFrame:
+    """Written plays (of some play days) and those of the newest fetch day, with their ``play_day``."""
+    plays = spark.read.schema(PLAYS_TABLE_SCHEMA).parquet(plays_path).drop("batch_id")
+    held = PlayDedupe(plays_path).held_plays(spark)
+    plays = plays if held is None else plays.unionByName(held)
+    return plays if days is None else plays.where(F.col("play_day").isin(days))
 
 
 def day_totals(plays: DataFrame) -> DataFrame:
@@ -124,12 +145,19 @@ class DailyPlayTotals(PlayDedupe):
         return touched
 
 
-def read_totals(spark: SparkSession, totals_path: str) -> DataFrame:
-    """Daily totals: ``play_date, plays, listeners, minutes``."""
-    if not table_exists(spark, totals_path):
-        return spark.createDataFrame([], "play_date date, plays bigint, listeners bigint, minutes double")
-    df = spark.read.schema(TOTALS_SCHEMA).parquet(totals_path)
-    return df.select(F.to_date("play_day").alias("play_date"), "plays", "listeners", "minutes")
+def read_totals(spark: SparkSession, plays_path: str, totals_path: str) -> DataFrame:
+    """Daily totals: ``play_date, plays, listeners, minutes``.
+
+    Play days that the newest fetch day touches are counted afresh; the rest are read as stored.
+    """
+    totals = spark.createDataFrame([], TOTALS_SCHEMA)
+    if table_exists(spark, totals_path):
+        totals = spark.read.schema(TOTALS_SCHEMA).parquet(totals_path)
+    held = PlayDedupe(plays_path).held_plays(spark)
+    touched = [] if held is None else [day for day in _days(held) if day != NO_DAY]
+    if touched:
+        totals = totals.where(~F.col("play_day").isin(touched)).unionByName(day_totals(_arrived(spark, plays_path, touched)))
+    return totals.select(F.to_date("play_day").alias("play_date"), "plays", "listeners", "minutes")
 
 
 def dedupe_plays_stream(records: DataFrame, plays_path: str, checkpoint: str):

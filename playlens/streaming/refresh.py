@@ -6,9 +6,9 @@ micro-batch validates its lines, quarantines the invalid ones, enriches the
 valid records and appends them to the processed table under its
 ``dt / source / region`` partitions.
 
-Appends are made safe to retry with one more partition level, ``batch_id``:
-a micro-batch writes only ``.../batch_id=N`` folders with dynamic partition
-overwrite, so a batch re-run after a crash replaces its own files. The
+Appends are made safe to retry with one more partition level outside these,
+``batch_id``: a micro-batch writes one ``batch_id=N`` folder, so a batch re-run
+after a crash replaces its own files. The
 table's starting content, the rebuild over the history, is written as
 ``batch_id=-1``. Readers select the processed columns, and the three
 partition keys still prune scans.

@@ -1,8 +1,8 @@
 """Streaming readers of landed data.
 
-Files are picked up in modification order, at most ``files_per_batch`` per
-micro-batch, so a landing folder written a file (or a day) at a time streams
-in arrival order. The readers take the declared schemas and never infer.
+A micro-batch takes all files that have landed, or the ``files_per_batch``
+oldest ones, so data that lands in order is read in order. The readers take
+the declared schemas and never infer.
 """
 
 from __future__ import annotations
@@ -28,22 +28,21 @@ RESPONSES_SCHEMA = T.StructType([
 ])
 
 
-def _parquet_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+def _parquet_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
+    stream = spark.readStream.schema(schema)
+    return (stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream).parquet(folder)
 
 
-def read_record_stream(spark: SparkSession, folder: str, files_per_batch: int = 8) -> DataFrame:
+def read_record_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw records landed as Parquet (``run_date`` may be a folder partition)."""
     return _parquet_stream(spark, folder, RAW_SCHEMA, files_per_batch)
 
 
-def read_lines_stream(spark: SparkSession, folder: str, files_per_batch: int = 64) -> DataFrame:
+def read_lines_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Landed NDJSON lines with their file key and line number."""
     return _parquet_stream(spark, folder, LINES_SCHEMA, files_per_batch)
 
 
-def read_responses_stream(spark: SparkSession, folder: str, files_per_batch: int = 8) -> DataFrame:
+def read_responses_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Fetched service responses (``run_ts`` may be a folder partition)."""
     return _parquet_stream(spark, folder, RESPONSES_SCHEMA, files_per_batch)
