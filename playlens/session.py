@@ -52,14 +52,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
+def stored(rows: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Rows written to a fresh folder under the checkpoint root and read back.
 
     For results that a job reads several times: they are computed once, and
     later steps do not depend on the executors that did it.
     """
     path = scratch_path(rows.sparkSession, name)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from playlens.functions.columns import parse_json
 from playlens.operators import ingest, landed, plays, taste
-from playlens.schemas import ENDPOINT_PLAYS, ENDPOINT_TOP_TRACKS
+from playlens.schemas import ENDPOINT_PLAYS, ENDPOINT_TOP_TRACKS, RAW_COLUMNS, RAW_SCHEMA
+from playlens.sources import raw_zone
 from playlens.sources.csv_export import export_csv, read_csv
 from playlens.streaming.ingest import ResponseIngest
 
@@ -84,3 +85,9 @@ def test_reach_estimates_stay_near_the_exact_count(spark):
         F.concat(F.lit("small"), F.col("id") % 2000)).alias("artist_id"))
     got = {r["artist_id"]: r["listeners_estimate"] for r in plays.approx_artist_reach(listens).collect()}
     assert got["big"] == pytest.approx(50_000, rel=0.03) and got["small7"] == pytest.approx(5, abs=0.01)
+
+
+def test_records_without_a_fetch_day_are_not_landed_silently(spark, workdir):
+    record = spark.createDataFrame([tuple(None for _ in RAW_COLUMNS)], RAW_SCHEMA)
+    with pytest.raises(ValueError):
+        raw_zone.write_raw_zone(record, workdir)
