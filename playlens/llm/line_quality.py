@@ -19,7 +19,7 @@ SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 5
 
 MEASURES = """doc_id long, content long, host string, n_words long, word_chars long, n_symbols long,
-    n_dup_lines long, n_repeat_words long, line_hashes array<long>, line_words array<int>, sketch long"""
+    n_dup_lines long, n_repeat_words long, line_hashes array<long>, line_words array<int>"""
 
 
 def repeated_words(words: list[bytes], width: int = WINDOW_WORDS) -> int:
@@ -39,8 +39,7 @@ def measure(doc_id, content, host, text):
     """Counts of one document, with a hash and word count for each of its lines.
 
     Lines are compared in lower case with white space evened out; a line
-    without words has hash 0. ``sketch`` is the smallest line hash, which
-    copies of a document share even when a few lines differ.
+    without words has hash 0.
     """
     text = text or ""
     words, lines = words_of(text), text.split("\n")
@@ -53,8 +52,7 @@ def measure(doc_id, content, host, text):
         hashes.append(xxh64_intdigest(b" ".join(in_line)) - 2**63 if in_line else 0)
         lengths.append(len(in_line))
     yield (doc_id, content, host, len(words), len(text) - sum(map(text.count, " \t\n\v\f\r")),
-           sum(map(text.count, SYMBOLS)), repeated, repeated_words(words), hashes, lengths,
-           min((h for h in hashes if h), default=0))
+           sum(map(text.count, SYMBOLS)), repeated, repeated_words(words), hashes, lengths)
 
 
 def judge_documents(docs: DataFrame, min_words: int = 10, max_repeated_percent: int = 20,
@@ -65,8 +63,8 @@ def judge_documents(docs: DataFrame, min_words: int = 10, max_repeated_percent:
     ``base_failed`` marks documents with under ``min_words`` words or more than
     ``max_repeated_percent`` of them in repeated windows. A line is boilerplate when at
     least ``min_documents`` documents of its host, and ``host_share`` of them,
-    hold it; copies of one document count once, so a widely copied text is not
-    mistaken for a banner. ``cut_lines`` gives the positions of such lines, and
+    hold it; documents with the same text count once, so a widely copied text is
+    not mistaken for a banner. ``cut_lines`` gives the positions of such lines, and
     ``kept`` is false when fewer than ``min_words`` words or less than
     ``min_left`` of the text remain without them.
 
@@ -76,10 +74,10 @@ def judge_documents(docs: DataFrame, min_words: int = 10, max_repeated_percent:
     measured = stored(map_rows(
         docs.select("doc_id", F.xxhash64("text"), "source", "text"), measure, MEASURES,
     ).withColumn("host", F.struct("host")), "line-quality")
-    lines = measured.select("doc_id", "content", "host", "sketch",
+    lines = measured.select("doc_id", "content", "host",
                             F.explode(F.array_distinct("line_hashes")).alias("line")).where("line != 0")
-    hosts = measured.select("host", "sketch").distinct().groupBy("host").agg(F.count("*").alias("host_documents"))
-    boilerplate = (lines.select("host", "line", "sketch").distinct()
+    hosts = measured.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("host_documents"))
+    boilerplate = (lines.select("host", "line", "content").distinct()
                    .groupBy("host", "line").agg(F.count("*").alias("documents"))
                    .where(F.col("documents") >= min_documents)
                    .join(hosts, "host").where(F.col("documents") >= host_share * F.col("host_documents"))

@@ -79,6 +79,12 @@ def test_lines_that_a_host_repeats_are_cut_but_copies_are_no_boilerplate(spark):
     assert kept[259] == rows[-1][1] and len(kept) == 100
 
 
+def test_long_menus_are_cut_whatever_share_of_a_page_they_are(spark):
+    menu = "\n".join(sentence(2, 8000 + i) for i in range(20))
+    docs = spark.createDataFrame([(i, f"{menu}\n{sentence(60, i)}", "shop") for i in range(40)], COLUMNS)
+    assert {r["doc_id"]: r["text"] for r in keep_good_documents(docs).collect()} == {i: sentence(60, i) for i in range(40)}
+
+
 def plain_simhash(text: str | None) -> int:
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
