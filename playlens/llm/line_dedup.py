@@ -7,8 +7,9 @@ are cut from the later document.
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from playlens.llm.line_quality import cut_from
 from playlens.llm.texts import map_rows, packed, stored, words_of
 
 ROW = "struct<doc_id: long, content: long>"
+PRIME, BASE = 2**61 - 1, 0x1D8AF066F4A7C15
 
 
 def line_hashes(doc_id, content, text):
@@ -27,6 +29,28 @@ def line_hashes(doc_id, content, text):
            [len(words) for words in lines])
 
 
+def line_runs(lines: list[int], words: list[int], min_words: int) -> list[tuple[int, int, int]]:
+    """(hash, start, end) of the shortest runs of ``min_words`` words or more from and up to each line.
+
+    Every block of at least ``min_words`` words is covered by such runs inside
+    it, so two documents share the runs of each block they share.
+    """
+    before = [0, *accumulate(words)]
+    if before[-1] < min_words:
+        return []
+    places = set()
+    for i, line in enumerate(lines):
+        if line:
+            end = bisect_left(before, before[i] + min_words)
+            if end <= len(lines):
+                places.add((i, end))
+            if before[i + 1] >= min_words:
+                places.add((bisect_right(before, before[i + 1] - min_words) - 1, i + 1))
+    hashes = [*accumulate(lines, lambda so_far, line: (so_far * BASE + line + 2**63 + 1) % PRIME, initial=0)]
+    powers = [*accumulate(range(max(end - start for start, end in places)), lambda power, _: power * BASE % PRIME, initial=1)]
+    return [((hashes[end] - hashes[start] * powers[end - start]) % PRIME, start, end) for start, end in places]
+
+
 def rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """A longest run of pairs, sorted by their first part, in which the second part rises."""
     tops: list[int] = []
@@ -70,13 +94,13 @@ def patience_matches(old: list[int], new: list[int]) -> list[tuple[int, int]]:
     return sorted(matches)
 
 
-def common_blocks(old: list[int], new: list[int], new_words: list[int], min_words: int) -> list[int]:
+def aligned_blocks(old: list[int], new: list[int], new_words: list[int], min_words: int) -> set[int]:
     """Lines of ``new`` in aligned blocks of at least ``min_words`` words."""
-    cut, block, words, last = [], [], 0, None
+    cut, block, words, last = set(), [], 0, None
     for i, j in [*patience_matches(old, new), (-1, -1)]:
         if last != (i - 1, j - 1):
             if words >= min_words:
-                cut += block
+                cut.update(block)
             block, words = [], 0
         block.append(j)
         words += new_words[j]
@@ -84,6 +108,28 @@ def common_blocks(old: list[int], new: list[int], new_words: list[int], min_word
     return cut
 
 
+def common_blocks(old: list[int], new: list[int], new_words: list[int], min_words: int) -> list[int]:
+    """Lines of ``new`` in blocks of at least ``min_words`` words that ``old`` holds too.
+
+    When alignment leaves lines that both have, equal runs are looked up
+    wherever they stand.
+    """
+    cut = aligned_blocks(old, new, new_words, min_words)
+    length = {line: words for line, words in zip(new, new_words) if line}
+    held = length.keys() & set(old)
+    if any(line in held and j not in cut for j, line in enumerate(new)):
+        length[0] = 0
+        # A line that is not in ``new`` ends any run, which then matches nothing.
+        known = {run for run, *_ in line_runs(old, [length.get(line, min_words) for line in old], min_words)}
+        change = [0] * (len(new) + 1)
+        for run, start, end in line_runs(new, new_words, min_words):
+            if run in known:
+                change[start] += 1
+                change[end] -= 1
+        cut.update(j for j, depth in enumerate(accumulate(change)) if depth)
+    return sorted(cut)
+
+
 def earlier_holders(lines, words, repeated, min_words):
     """Documents that may hold a passage of this one, which has ``repeated`` lines.
 

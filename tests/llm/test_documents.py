@@ -154,6 +154,24 @@ def test_repeated_passages_go_from_the_later_document_only(spark, docs, no_docs)
     assert without_repeated_passages(no_docs).count() == 0
 
 
+def test_passages_held_twice_or_moved_are_found():
+    passage, long = [1, 2, 3], [10] * 20
+    assert common_blocks([7, *passage, 8, *passage, 9], [4, *passage, 5], long[:5], 30) == [1, 2, 3]
+    assert common_blocks(passage, [4, *passage, 5, *passage, 6], long[:9], 30) == [1, 2, 3, 5, 6, 7]
+    assert common_blocks([*passage, 4, 5, 6], [4, 5, 6, *passage], long[:6], 30) == [0, 1, 2, 3, 4, 5]
+
+
+def test_common_blocks_equal_a_comparison_of_all_runs():
+    pick = random.Random(6)
+    words = [0, 3, 8, 1, 12, 5]
+    for _ in range(500):
+        old, new = ([pick.randrange(6) for _ in range(pick.randint(1, 14))] for _ in range(2))
+        held = {tuple(old[i:j]) for i in range(len(old)) for j in range(i + 1, len(old) + 1)}
+        expected = {k for i in range(len(new)) for j in range(i + 1, len(new) + 1) for k in range(i, j)
+                    if new[k] and tuple(new[i:j]) in held and sum(words[line] for line in new[i:j]) >= 15}
+        assert {k for k in common_blocks(old, new, [words[line] for line in new], 15) if new[k]} == expected
+
+
 def test_leaks_equal_exact_containment_in_every_pair(spark, docs, no_docs):
     items = [sentence(14, 500 + i) for i in range(8)] + ["too short", None, ""]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
