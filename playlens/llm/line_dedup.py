@@ -1,8 +1,9 @@
 """Delete passages that a document repeats from an earlier one.
 
-Documents that overlap are found through the lines they share and aligned line
-by line with patience diff. Blocks of lines that both hold in the same order
-are cut from the later document.
+Documents that overlap are found through the runs of lines they share and aligned
+line by line with patience diff. Blocks of lines that both hold are cut from the
+later document, also those that alignment cannot place because they have moved
+or occur several times.
 """
 
 from __future__ import annotations
@@ -22,11 +23,11 @@ ROW = "struct<doc_id: long, content: long>"
 PRIME, BASE = 2**61 - 1, 0x1D8AF066F4A7C15
 
 
-def line_hashes(doc_id, content, text):
+def line_hashes(text: str | None) -> tuple[list[int], list[int]]:
     """Hash and word count of each line; a line without words has hash 0."""
     lines = [words_of(line) for line in (text or "").split("\n")]
-    yield (doc_id, content, [xxh64_intdigest(b" ".join(words)) - 2**63 if words else 0 for words in lines],
-           [len(words) for words in lines])
+    return ([xxh64_intdigest(b" ".join(words)) - 2**63 if words else 0 for words in lines],
+            [len(words) for words in lines])
 
 
 def line_runs(lines: list[int], words: list[int], min_words: int) -> list[tuple[int, int, int]]:
@@ -130,62 +131,37 @@ def common_blocks(old: list[int], new: list[int], new_words: list[int], min_word
     return sorted(cut)
 
 
-def earlier_holders(lines, words, repeated, min_words):
-    """Documents that may hold a passage of this one, which has ``repeated`` lines.
-
-    ``repeated`` maps a line's hash to the earliest document with it. Only an
-    unbroken run of such lines with ``min_words`` words or more can be a common
-    block; all first holders of lines in such a run are compared.
-    """
-    first = {r["line"]: (r["first"]["doc_id"], r["first"]["content"]) for r in repeated}
-    found, run, length = set(), set(), 0
-    for line, count in [*zip(lines, words), (None, 0)]:
-        if line == 0:
-            continue
-        if line in first:
-            run.add(first[line])
-            length += count
-        else:
-            if length >= min_words:
-                found |= run
-            run, length = set(), 0
-    return found
-
-
 def repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
     """(row, doc_id, cut_lines, cut_words, n_words, sources) for each document that repeats a passage.
 
     A passage is a block of whole lines with ``min_words`` words or more that
     an earlier document (smaller ``doc_id``, then content; NULL ids come first)
-    holds in the same order. Each repeated line leads to the first document
-    with it and to no other, so a line that a third of all documents share
-    costs one link each. ``sources`` lists the ids of the earlier documents.
-    Repeated rows are one document and keep their text; NULL and empty texts
-    repeat nothing.
+    holds in the same order. Each run of lines that just reaches ``min_words``
+    leads to the first document with the whole run and to no other, so a
+    passage that a third of all documents share costs one link each.
+    ``sources`` lists the ids of the earlier documents. Repeated rows are one
+    document and keep their text; NULL and empty texts repeat nothing.
     """
-    lined = stored(map_rows(docs.select("doc_id", F.xxhash64("text"), "text"), line_hashes,
-                            "doc_id long, content long, lines array<long>, words array<int>")
-                   .select(F.struct("doc_id", "content").alias("row"), "lines", "words"), "line-dedup")
-    held = lined.select("row", F.explode(F.array_distinct("lines")).alias("line")).where("line != 0")
-    shared = (held.groupBy("line").agg(F.min("row").alias("first"), F.max("row").alias("last"))
-              .where("first != last").select("line", "first"))
-    repeated = (held.join(shared, "line").where("row != first")
-                .groupBy("row").agg(F.collect_set(F.struct("line", "first")).alias("repeated")))
-
-    def pairs(row, lines, words, repeated):
-        for doc_id, content in earlier_holders(lines, words, repeated, min_words):
-            yield row, lines, words, {"doc_id": doc_id, "content": content}
+    def measure(doc_id, content, text):
+        lines, words = line_hashes(text)
+        yield doc_id, content, lines, words, list({run for run, *_ in line_runs(lines, words, min_words)})
 
     def align(row, lines, words, source, source_lines):
         cut = common_blocks(source_lines, lines, words, min_words)
         if cut:
             yield row, words, source["doc_id"], cut
 
+    lined = stored(map_rows(docs.select("doc_id", F.xxhash64("text"), "text"), measure,
+                            "doc_id long, content long, lines array<long>, words array<int>, runs array<long>")
+                   .select(F.struct("doc_id", "content").alias("row"), "lines", "words", "runs"), "line-dedup")
+    held = lined.select("row", F.explode("runs").alias("run"))
+    shared = (held.groupBy("run").agg(F.min("row").alias("source"), F.max("row").alias("last"))
+              .where("source != last").select("run", "source"))
+    links = held.join(shared, "run").where("row != source").select("row", "source").distinct()
     # Repeated rows are one document here.
-    overlapping = map_rows(lined.join(repeated, "row").dropDuplicates(["row"]), pairs,
-                           f"row {ROW}, lines array<long>, words array<int>, source {ROW}")
-    sources = lined.select(F.col("row").alias("source"), F.col("lines").alias("source_lines")).dropDuplicates(["source"])
-    blocks = map_rows(overlapping.join(sources, "source").select("row", "lines", "words", "source", "source_lines"),
+    texts = lined.select("row", "lines", "words").dropDuplicates(["row"])
+    sources = texts.select(F.col("row").alias("source"), F.col("lines").alias("source_lines"))
+    blocks = map_rows(links.join(texts, "row").join(sources, "source").select("row", "lines", "words", "source", "source_lines"),
                       align, f"row {ROW}, words array<int>, source_id long, cut array<int>")
     total = lambda lengths: F.aggregate(lengths, F.lit(0), lambda n, x: n + x)
     return (blocks.groupBy("row").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("cut")))).alias("cut_lines"),

@@ -172,6 +172,13 @@ def test_common_blocks_equal_a_comparison_of_all_runs():
         assert {k for k in common_blocks(old, new, [words[line] for line in new], 15) if new[k]} == expected
 
 
+def test_a_passage_leads_to_the_first_document_with_all_of_it(spark):
+    a, b = sentence(18, 601), sentence(18, 602)
+    texts = [a, b, f"{a}\n{b}", f"{sentence(9, 603)}\n{a}\n{b}", f"{a}\n{sentence(9, 604)}\n{b}"]
+    table = spark.createDataFrame([(i, text, "a") for i, text in enumerate(texts)], COLUMNS)
+    assert [(r["doc_id"], r["cut_lines"], r["sources"]) for r in repeated_passages(table).collect()] == [(3, [1, 2], [2])]
+
+
 def test_leaks_equal_exact_containment_in_every_pair(spark, docs, no_docs):
     items = [sentence(14, 500 + i) for i in range(8)] + ["too short", None, ""]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
