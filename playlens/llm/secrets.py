@@ -3,16 +3,15 @@
 Some secrets give themselves away: an assignment to ``password``, an access key
 with a known prefix, a long hexadecimal string. Others are only suspicious
 together: a user name, a random-looking string and a server address mean little
-alone but are a login when they stand side by side. Such weak candidates are
-joined by interval within a document and reported only next to a part that
-completes them. Only DataFrame functions are used.
+alone but are a login when they stand in one paragraph or side by side. Such weak
+candidates are reported only with a part that completes them. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.llm.texts import identity, let
@@ -43,13 +42,16 @@ KINDS = [
     Kind("endpoint", r"""[a-z][a-z0-9+]*://[^\s"'<>|]+""", 0, 8, "endpoint", False),
 ]
 
+# Blank lines end a paragraph. No kind matches a line break, so these lie between matches.
+PARAGRAPH_END = r"\n\s*\n"
+
 
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """(row, kind, start, end) of every match, in code points, end exclusive.
+    """(row, kind, paragraph, start, end) of every match, in code points, end exclusive.
 
     Matches do not overlap within a kind and are found from the left. Start
     positions are the summed lengths of the matches and of the text between
-    them.
+    them; ``paragraph`` counts the blank stretches before a match.
     """
     text = F.col("text")
 
@@ -58,7 +60,9 @@ def find_candidates(docs: DataFrame) -> DataFrame:
         between = F.split(text, kind.pattern, -1)
         values = F.regexp_extract_all(text, pattern, F.lit(kind.value_group))
         zipped = lambda found: F.arrays_zip(
-            F.transform(between, F.length).alias("gap"), F.transform(found, F.length).alias("length"),
+            F.transform(between, lambda gap: F.struct(
+                F.length(gap).alias("length"), (F.size(F.split(gap, PARAGRAPH_END, -1)) - 1).alias("breaks"))).alias("gap"),
+            F.transform(found, F.length).alias("length"),
             F.transform(values, F.length).alias("value"))
         return let(F.regexp_extract_all(text, pattern, F.lit(0)),
                    lambda found: F.when(F.size(found) > 0, F.struct(F.lit(number).alias("kind"), zipped(found).alias("found"))))
@@ -69,26 +73,34 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     return (docs.select(identity().alias("row"), F.explode(F.filter(every, lambda kind: kind.isNotNull())).alias("match"))
             .select("row", "match.kind", F.posexplode("match.found").alias("place", "found")).distinct()
             .select("row", "kind", F.col("found.value").alias("value"), F.col("found.length").alias("length"),
-                    F.sum(F.expr("found.gap + coalesce(found.length, 0)")).over(place).alias("end"))
+                    F.sum("found.gap.breaks").over(place).alias("paragraph"),
+                    F.sum(F.expr("found.gap.length + coalesce(found.length, 0)")).over(place).alias("end"))
             .where(F.col("length").isNotNull() & (F.col("value") >= shortest))
-            .select("row", "kind", (F.col("end") - F.col("length")).alias("start"), "end"))
+            .select("row", "kind", "paragraph", (F.col("end") - F.col("length")).alias("start"), "end"))
 
 
 def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     """(row, kind, name, start, end, certain) for each secret in ``docs`` (doc_id, text).
 
     Certain kinds are always reported. A weak identifier or endpoint needs a
-    secret, and a weak secret one of those, that starts within ``reach``
-    characters; what overlaps a certain span is part of it and not reported
+    secret, and a weak secret one of those, in the same paragraph or with at most
+    ``reach`` characters between the two; what overlaps a certain span is part of it and not reported
     again. NULL and empty texts hold nothing; repeated rows count once.
     """
     named = lambda field: F.get(F.array(*[F.lit(getattr(kind, field)) for kind in KINDS]), F.col("kind"))
     document = Window.partitionBy("row")
-    nearby = document.orderBy("start").rangeBetween(-reach, reach)
-    in_order = document.orderBy("start", "kind")
-    certain_end = F.max(F.when(F.col("certain"), F.col("end"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    certain_start = F.min(F.when(F.col("certain"), F.col("start"))).over(in_order.rowsBetween(1, Window.unboundedFollowing))
-    part_nearby = lambda secret: F.max((F.col("part") == "secret") == F.lit(secret)).over(nearby)
+    before = document.orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    after = document.orderBy(F.desc("start"), F.desc("kind")).rowsBetween(Window.unboundedPreceding, -1)
+    last_end = lambda wanted: F.max(F.when(wanted, F.col("end"))).over(before)
+    next_start = lambda wanted: F.min(F.when(wanted, F.col("start"))).over(after)
+    certain_end, certain_start = last_end(F.col("certain")), next_start(F.col("certain"))
+
+    def part_nearby(secret: bool) -> Column:
+        wanted = (F.col("part") == "secret") == F.lit(secret)
+        return (F.max(wanted).over(Window.partitionBy("row", "paragraph"))
+                | F.coalesce(F.col("start") - last_end(wanted) <= reach, F.lit(False))
+                | F.coalesce(next_start(wanted) - F.col("end") <= reach, F.lit(False)))
+
     completed = F.when(F.col("part") == "secret", part_nearby(False)).otherwise(part_nearby(True))
     covered = (F.coalesce(certain_end > F.col("start"), F.lit(False))
                | F.coalesce(certain_start < F.col("end"), F.lit(False)))

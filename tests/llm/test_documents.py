@@ -270,6 +270,16 @@ def test_secrets_equal_plain_matches_and_link_weak_parts(spark, docs):
     assert secret_report(docs).count() == docs.count()
 
 
+def test_parts_of_a_login_are_linked_across_a_paragraph_and_past_long_values(spark):
+    # All credentials here are made up for the test.
+    key, filler = "Xk3mPq9vTz2LwR8sYb4N", "\n".join(["colour = blue"] * 40)
+    texts = [f"ssh://host.example/\n{filler}\n{key}", f"https://host.example/{'a/' * 150}\n\n{key}",
+             f"ssh://host.example/\n\n{filler}\n\n{key}"]
+    table = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], COLUMNS)
+    got = {r["doc_id"]: re.findall("[a-z]+", r["spans"]) for r in secret_report(table).collect()}
+    assert got == {0: ["endpoint", "random"], 1: ["endpoint", "random"], 2: []}
+
+
 def plain_personal(text: str | None) -> list[tuple[int, int, int]]:
     text, digits = text or "", lambda s: re.sub(r"\D", "", s)
 
