@@ -8,6 +8,7 @@ functions are used.
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,9 @@ from playlens.llm.texts import identity
 # A copyright line: the mark or word, then a year, a name or a placeholder.
 COPYRIGHT_LINE = r"(?m)^\W*(?:copyright\s*(?:\(c\)|©|[0-9<\[{])|\(c\)|©).*$|^\W*all rights reserved\W*$"
 
+# The clause on endorsement names whoever holds the rights.
+ENDORSER = r"neither the name of .{1,100}? nor the names of"
+
 # Spellings that count as the same word.
 EQUIVALENT = [
     ("licence", "license"),
@@ -33,6 +37,16 @@ EQUIVALENT = [
     ("copyright owner", "copyright holder"),
 ]
 
+# Titles that often stand above a licence whose own text has none.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License'],
+}
+# What follows is advice on using the licence, which many copies leave out.
+TERMS_END = "END OF TERMS AND CONDITIONS"
+
 # One-line notices that put a text under a licence.
 NOTICES = {
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
@@ -54,16 +68,29 @@ def canonical(text: Column) -> Column:
     words = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " "), r"[^\p{L}\p{N}]+", " ")
     for variant, usual in EQUIVALENT:
         words = F.replace(words, F.lit(variant), F.lit(usual))
-    return F.trim(words)
+    return F.trim(F.regexp_replace(words, ENDORSER, "neither the name of the copyright holder nor the names of"))
 
 
 def digest(text: Column) -> Column:
     return F.sha2(canonical(text), 256)
 
 
+def usual_forms(name: str, text: str) -> list[str]:
+    """The text as it is, under its usual titles, with bullets for numbers, and without the advice after its terms."""
+    forms = [text]
+    if TERMS_END in text:
+        terms = text.split(TERMS_END)[0]
+        forms += [terms, terms + TERMS_END]
+    if name in TITLES:
+        forms += [form for form in [re.sub(r"(?m)^\d\. ", "* ", text)] if form != text]
+        forms += [f"{title}\n\n{form}" for title in TITLES[name] for form in forms]
+    return forms
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
     """(licence, text) of the licence texts and notices that come with the library."""
-    texts = [(path.name.removesuffix(".txt"), path.read_text()) for path in files(__package__).joinpath("licence_texts").iterdir()]
+    texts = [(name, form) for path in files(__package__).joinpath("licence_texts").iterdir()
+             for name in [path.name.removesuffix(".txt")] for form in usual_forms(name, path.read_text())]
     return spark.createDataFrame(texts + [(name, notice) for notice, name in NOTICES.items()], "licence string, text string")
 
 

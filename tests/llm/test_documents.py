@@ -319,6 +319,20 @@ def test_licences_match_whatever_their_form(spark, docs):
     assert find_licences(docs, known_licences(spark)).count() == docs.count()
 
 
+def test_common_licences_are_known_with_and_without_titles(spark):
+    known = known_licences(spark)
+    texts = {}
+    for r in known.collect():
+        texts.setdefault(r["licence"], r["text"])
+    apache = texts["Apache-2.0"].split("APPENDIX")[0]
+    rows = [("MIT", "MIT License\n\n" + texts["MIT"].replace("<year>", "2021")), ("Apache-2.0", apache), ("GPL-3.0", texts["GPL-3.0"]),
+            ("BSD-3-Clause", "BSD 3-Clause License\n\n" + texts["BSD-3-Clause"].replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ")
+             .replace("name of the copyright holder", "name of Example Works")),
+            ("MPL-2.0", texts["MPL-2.0"]), ("CC0-1.0", texts["CC0-1.0"]), ("CC-BY-SA-4.0", texts["CC-BY-SA-4.0"])]
+    docs = spark.createDataFrame([(i, text, "a") for i, (_, text) in enumerate(rows)], COLUMNS)
+    assert {r["doc_id"]: r["licence"] for r in find_licences(docs, known).collect()} == {i: name for i, (name, _) in enumerate(rows)}
+
+
 def test_every_query_runs_on_odd_tables(spark, data_root):
     for name in ("benchmark_leaks", "repeated_document_passages", "document_quality", "document_secrets",
                  "document_personal_data", "document_licences", "near_duplicate_documents", "source_mix", "speaker_dialogues"):
