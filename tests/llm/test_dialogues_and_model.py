@@ -25,7 +25,7 @@ TURNS = [
 def test_each_speaker_is_the_assistant_once(spark):
     turns = spark.createDataFrame(TURNS, "conv_id long, turn int, role string, text string")
     got = {(r["conv_id"], r["part"], r["speaker"]): r for r in rotate_speakers(turns).collect()}
-    assert set(got) == {(1, 0, "Ann"), (1, 0, "Bob"), (1, 1, "Bob"), (3, 0, "unknown"), (None, 0, "Ann")}
+    assert set(got) == {(1, 0, "Ann"), (1, 0, "Bob"), (1, 1, "Ann"), (1, 1, "Bob"), (3, 0, "unknown"), (None, 0, "Ann")}
     ann = got[1, 0, "Ann"]
     assert ann["text"].startswith("<|im_start|>system\nbe kind<|im_end|>\n<|im_start|>assistant\nhello")
     assert "<|im_start|>user name=Bob\nhéllo<|im_end|>\n" in ann["text"]
@@ -35,6 +35,19 @@ def test_each_speaker_is_the_assistant_once(spark):
     assert rotate_speakers(turns.limit(0)).count() == 0
 
 
+def test_parts_join_to_the_whole_rendering(spark):
+    turns = spark.createDataFrame(TURNS, "conv_id long, turn int, role string, text string")
+    whole = {(r["conv_id"], r["speaker"]): r for r in rotate_speakers(turns, turns_per_part=1000).collect()}
+    joined, masks = {}, {}
+    for r in sorted(rotate_speakers(turns, turns_per_part=2).collect(), key=lambda r: r["part"]):
+        key = r["conv_id"], r["speaker"]
+        assert r["offset"] == len(joined.get(key, ""))
+        joined[key] = joined.get(key, "") + r["text"]
+        masks[key] = masks.get(key, []) + [(r["offset"] + m["start"], r["offset"] + m["end"]) for m in r["mask"]]
+    assert joined == {key: r["text"] for key, r in whole.items()}
+    assert masks == {key: [tuple(m) for m in r["mask"]] for key, r in whole.items()}
+
+
 @pytest.fixture(scope="module")
 def scored(spark):
     pick = random.Random(4)
