@@ -43,8 +43,10 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
     payload = F.coalesce(F.col(payload_column).cast("string"), F.lit(""))
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), payload.alias("payload"),
                         F.sha2(payload, 256).alias("content"))
-    copied = (rows.where(F.octet_length("payload") >= least_bytes).groupBy("content")
-              .agg(F.max("id").alias("original"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))
+    # Stored, so that Spark knows its size: where copies are few, the pages are not shuffled for them.
+    copied = stored(rows.where(F.octet_length("payload") >= least_bytes).groupBy("content")
+                    .agg(F.max("id").alias("original"), F.count("*").alias("copies")).where("copies > 1").drop("copies"),
+                    "archive-copies")
     rows = rows.join(copied, "content", "left")
 
     revisit = F.coalesce(F.col("id") != F.col("original"), F.lit(False))
