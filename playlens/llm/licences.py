@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from playlens.llm.texts import identity
 
 # A copyright line: the mark or word, then a year, a name or a placeholder.
-COPYRIGHT_LINE = r"(?m)^\W*(?:copyright\s*(?:\(c\)|©|[0-9<\[{])|\(c\)|©).*$|^\W*all rights reserved\W*$"
+MARKS = r"[^\p{L}\p{N}\n]*"
+COPYRIGHT_LINE = (rf"(?m)^{MARKS}(?:copyright[^\S\n]*(?:\(c\)|©|[0-9<\[{{])|\(c\)|©).*$"
+                  rf"|^{MARKS}all rights reserved{MARKS}$")
 
 # The clause on endorsement names whoever holds the rights.
 ENDORSER = r"neither the name of .{1,100}? nor the names of"

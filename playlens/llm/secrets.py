@@ -39,7 +39,7 @@ KINDS = [
          1, 3, "identifier", False),
     Kind("random", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9a-z+/_-]*[A-Z])(?=[0-9A-Z+/_-]*[a-z])[A-Za-z0-9+/_-]{20,}={0,2}",
          0, 20, "secret", False),
-    Kind("endpoint", r"""[a-z][a-z0-9+]*://[^\s"'<>|]+""", 0, 8, "endpoint", False),
+    Kind("endpoint", r"""(?<![a-z0-9+])[a-z][a-z0-9+]*://[^\s"'<>|]+""", 0, 8, "endpoint", False),
 ]
 
 # Blank lines end a paragraph. No kind matches a line break, so these lie between matches.
