@@ -1,6 +1,6 @@
 """Validation of landed NDJSON lines, schema discovery and schema evolution.
 
-Lines are parsed once into Spark's VARIANT type; each known key's JSON type is
+Each line is parsed once into Spark's VARIANT type; each known key's JSON type is
 read with ``schema_of_variant``, so a popularity sent as ``"72"`` or a
 fractional follower count is told apart from a proper integer without any
 Python per row.
@@ -19,6 +19,16 @@ KEY_DATE_PATTERN = r"raw/(\d{4})/(\d{2})/(\d{2})/"
 _INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Add ``_v``, the parsed line: NULL unless it is a JSON object.
+
+    Spark repeats a plain expression wherever a later filter or column uses it. It does
+    not repeat an exploded one, so a line is parsed once however many keys are read.
+    """
+    value = F.when(F.col("line").rlike(r"^\s*\{"), parse_json("line"))
+    return lines.select("*", F.explode(F.array(value)).alias("_v"))
+
+
 def _vtype(key: str) -> Column:
     return F.expr(f"schema_of_variant(_v:`{key}`)")
 
@@ -64,7 +74,6 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     'bad_source' (source missing or not a feed tag).
     """
     line = F.col("line")
-    parsed = lines.withColumn("_v", F.when(line.rlike(r"^\s*\{"), parse_json(line)))
     type_ok = None
     for name, dtype in LANDED_FIELDS:
         c = _value_ok(name, dtype)
@@ -74,7 +83,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
               .when(F.col("_v").isNull(), F.lit("malformed"))
               .when(~type_ok, F.lit("bad_type"))
               .when(source.isNull() | ~source.isin(*FEED_TAGS), F.lit("bad_source")))
-    return parsed.withColumn("reason", reason)
+    return parsed_lines(lines).withColumn("reason", reason)
 
 
 def load_lines(lines: DataFrame) -> DataFrame:
@@ -117,9 +126,7 @@ def discover_schema(lines: DataFrame) -> DataFrame:
     Widest type: integers and fractional numbers widen to double; strings
     mixed with any other kind give string; a key that is always null is string.
     """
-    parsed = lines.select(parse_json("line").alias("_v")).where(
-        F.expr("schema_of_variant(_v) LIKE 'OBJECT%'"))
-    kv = parsed.select(F.explode(F.expr("try_variant_get(_v, '$', 'map<string,variant>')")).alias("key", "value"))
+    kv = parsed_lines(lines).where("_v IS NOT NULL").select(F.explode(F.expr("try_variant_get(_v, '$', 'map<string,variant>')")).alias("key", "value"))
     typed = kv.select(F.col("key").alias("column_name"),
                       _json_type(F.expr("schema_of_variant(value)")).alias("_t"))
     agg = typed.groupBy("column_name").agg(
@@ -186,6 +193,10 @@ def evolve_columns(old: list[tuple[str, str]], new: list[tuple[str, str | None]]
     return [(n, merged[n]) for n in order]
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def union_evolved(records: DataFrame, lines: DataFrame, discovered: list[tuple[str, str]]) -> DataFrame:
     """Old records and newly landed lines under the evolved schema.
 
@@ -197,12 +208,12 @@ def union_evolved(records: DataFrame, lines: DataFrame, discovered: list[tuple[s
     """
     old = [(f.name, f.dataType.simpleString()) for f in records.schema.fields if f.name != "run_date"]
     evolved = evolve_columns(old, discovered)
-    parsed = lines.withColumn("_v", parse_json("line")).where(
-        F.expr("schema_of_variant(_v) LIKE 'OBJECT%'"))
-    new_rows = parsed.select(
-        *[F.expr(f"try_variant_get(_v, '$.{n}', '{t}')").alias(n) for n, t in evolved],
+    by_key = F.expr("try_variant_get(_v, '$', 'map<string,variant>')")
+    new_rows = parsed_lines(lines).where("_v IS NOT NULL").select("object_key", F.explode(F.array(by_key)).alias("_keys"))
+    new_rows = new_rows.select(
+        *[F.try_variant_get(F.try_element_at("_keys", F.lit(n)), "$", t).alias(n) for n, t in evolved],
         run_date_from_key("object_key").alias("run_date"))
     old_rows = records.select(
-        *[(F.col(n).cast(t) if n in records.columns else F.lit(None).cast(t)).alias(n) for n, t in evolved],
+        *[(records[_quoted(n)].cast(t) if n in records.columns else F.lit(None).cast(t)).alias(n) for n, t in evolved],
         "run_date")
     return old_rows.unionByName(new_rows)

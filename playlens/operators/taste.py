@@ -80,7 +80,8 @@ def listener_taste_clusters(plays: DataFrame, genres: DataFrame, k: int = 4, voc
         "*", (F.coalesce(F.col("avg_popularity"), F.lit(0.0)) / 100.0).alias("_pop"),
         F.coalesce(F.col("mainstream_share"), F.lit(0.0)).alias("_main"),
         F.coalesce(F.col("explicit_share"), F.lit(0.0)).alias("_explicit"))).checkpoint()
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(prepared)
+    # The block solver fails when there are fewer different listeners than groups.
+    model = KMeans(k=k, seed=seed, solver="row", featuresCol="features", predictionCol="cluster").fit(prepared)
     clustered = model.transform(prepared)
     top = (rows.where(F.col("genre").isNotNull()).groupBy("user_id", "genre").agg(F.count(F.lit(1)).alias("_n"))
            .groupBy("user_id").agg(F.min(F.struct((-F.col("_n")).alias("n"), F.col("genre").alias("g")))

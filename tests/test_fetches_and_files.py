@@ -89,5 +89,5 @@ def test_reach_estimates_stay_near_the_exact_count(spark):
 
 def test_records_without_a_fetch_day_are_not_landed_silently(spark, workdir):
     record = spark.createDataFrame([tuple(None for _ in RAW_COLUMNS)], RAW_SCHEMA)
-    with pytest.raises(ValueError):
+    with pytest.raises(Exception, match="without a run_date"):
         raw_zone.write_raw_zone(record, workdir)
