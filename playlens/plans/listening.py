@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.operators import colistening, extracts, history as H, plays as P, profiles, quality, snapshots, taste, views
+from playlens.operators import colistening, extracts, history as H, phases, plays as P, profiles, quality, rollups, snapshots, songs, taste, views
 from playlens.operators.enrich import REPORT_AS_OF, enrich
 from playlens.operators.landed import load_lines
 from playlens.schemas import RAW_COLUMNS
@@ -276,6 +276,23 @@ def play_history_merge(spark, tables_dir):
     return H.history_rows(table)
 
 
+def song_play_counts(spark, tables_dir):
+    """Plays by song, whichever of its track ids they carry."""
+    return songs.song_play_counts(_plays(spark, tables_dir))
+
+
+def taste_change_points(spark, tables_dir):
+    """When each listener's taste turned more mainstream or more niche for good."""
+    return phases.taste_change_points(_plays(spark, tables_dir))
+
+
+def listening_rollups(spark, tables_dir):
+    """Weeks, months and years of listening, from stored daily summaries alone."""
+    path = scratch_path(spark, "daily-summaries")
+    rollups.store_summaries(rollups.daily_summaries(_plays(spark, tables_dir)), path)
+    return rollups.listening_rollups(rollups.read_summaries(spark, path))
+
+
 # Co-listening graph and learned taste.
 
 def genre_propagation(spark, tables_dir):

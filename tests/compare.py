@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("listen_records", "landed_lines", "api_responses", "crawled_columns")
+TABLES = ("listen_records", "landed_lines", "api_responses", "crawled_columns", "panel_artist_plays", "panel_artist_genres")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
