@@ -14,10 +14,14 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str:
-    text = (SQL_DIR / f"{name}.sql").read_text()
+def filled_in(text: str) -> str:
+    """A statement with the others that it names written out."""
     return re.sub(r"\$\{(\w+)\}", lambda match: reference_sql(match[1]), text)
 
 
+def reference_sql(name: str) -> str:
+    return filled_in((SQL_DIR / f"{name}.sql").read_text())
+
+
 def reference_sql_names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))

@@ -1,4 +1,4 @@
-"""The processed table: enriched records as Parquet partitioned by day, feed and region."""
+"""The processed table under a lasting name in the catalog."""
 
 from __future__ import annotations
 
@@ -6,27 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlens.schemas import PARTITION_KEYS, PROCESSED_COLUMNS, PROCESSED_SCHEMA
-
-
-def write_processed(df: DataFrame, path: str, keys: Sequence[str] = PARTITION_KEYS) -> None:
-    """Replace the whole table, partitioned by ``keys``.
-
-    Rows are clustered by the partition keys with a rebalance hint, so each
-    leaf gets few files while adaptive execution splits a hot leaf (one
-    region can hold most rows) across several tasks instead of one.
-    """
-    (df.hint("rebalance", *keys).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static")
-     .partitionBy(*keys).parquet(path))
-
-
-def scan_processed(spark: SparkSession, path: str) -> DataFrame:
-    """Read the table back with its declared schema (partition values typed, not inferred).
-
-    A NULL partition value reads back as NULL; a region such as 'NA' stays text.
-    """
-    return spark.read.schema(PROCESSED_SCHEMA).parquet(path).select(*PROCESSED_COLUMNS)
+from playlens.schemas import PARTITION_KEYS
 
 
 def publish_processed(df: DataFrame, name: str, path: str, keys: Sequence[str] = PARTITION_KEYS) -> None:
@@ -45,10 +25,3 @@ def published_feeds(spark: SparkSession, name: str) -> DataFrame:
         SELECT source, count(*) AS row_count, count(DISTINCT dt) AS days,
                count(DISTINCT nullif(region, '')) AS regions, min(dt) AS first_dt, max(dt) AS last_dt
         FROM {name} GROUP BY source""")
-
-
-def register_processed(spark: SparkSession, path: str, name: str = "processed") -> DataFrame:
-    """Make the table queryable by name from SQL and return it."""
-    df = scan_processed(spark, path)
-    df.createOrReplaceTempView(name)
-    return df
