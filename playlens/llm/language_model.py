@@ -2,14 +2,15 @@
 
 The model reads UTF-8 bytes and predicts each bit from the bytes before it. One
 predictor for each context length looks up how often the bit was set after
-that context in the training text; contexts are hashed into tables of fixed
-size. A logistic mixer weighs the predictions, with weights chosen by how often
-its longest contexts have been seen, and learns online as it passes over the training text.
-A last step refines the mix by how such predictions came true.
-
-A bit's probability depends only on the last bytes, so each distinct run of
-bytes in a batch of text is scored once. The baseline adds the log frequency of
-each word; frequent words are looked up in memory and all others by a join.
+that context in the training text. A logistic mixer weighs the predictions, with weights
+chosen by how often its longest contexts have been seen, and learns online as it passes over
+the training text. A last step refines the mix by how such predictions came true.
+
+A bit's probability depends only on the last bytes, so each distinct run of bytes in the
+corpus is scored once. The runs are a table that grows with the corpus. Spark deals them out by the hash
+of their nearest bytes, which brings all runs of a context into one task, so contexts are counted exactly
+however many there are. The baseline adds the log frequency of each word. Frequent words and
+runs are looked up in memory and all others by a join.
 """
 
 from __future__ import annotations
@@ -29,10 +30,10 @@ from xxhash import xxh64_intdigest
 from playlens.llm.texts import stored
 
 # Bytes of context that any predictor looks at.
-ORDER = 5
+ORDER = 6
 PREDICTORS = ORDER + 1
 # Where the mixer starts: longer contexts know more, the longest are seldom seen.
-FIRST_WEIGHTS = np.array([0.0, 0.1, 0.2, 0.3, 0.3, 0.2])
+FIRST_WEIGHTS = np.array([0.0, 0.1, 0.2, 0.2, 0.3, 0.3, 0.2])
 # Starts and ends each text; this byte never occurs in UTF-8.
 EDGE = b"\xff"
 # Gates: the bit, and how often its two longest contexts have been seen.
@@ -41,27 +42,24 @@ GATES = 8 * (len(SEEN_TIMES) + 1) ** 2
 BUCKETS = 33
 TEXT_AT_ONCE = 8_000_000
 KEYS_AT_ONCE = 2_000_000
-PLACES_TOGETHER = 1 << 16
+# Runs that agree in the NEAR bytes before their last are in one task. What follows fewer bytes is known to all.
+NEAR = 3
+RUNS_A_TASK = 1_000_000
 
 
-class Model(NamedTuple):
-    """What the corpus has taught; all tables have a fixed size."""
-
-    odds: np.ndarray
-    """Log odds of a 1 after each hashed context."""
-    often: np.ndarray
-    """How often each context has been seen, as a place in SEEN_TIMES."""
-    weights: np.ndarray
-    """Mixing weights of the predictors for each gate."""
-    refined: np.ndarray
-    """Observed share of ones for each gate and predicted probability."""
-
-
-class Words(NamedTuple):
-    """The most frequent words by hash, in order, with their log10 count."""
+class Frequent(NamedTuple):
+    """The most frequent words or runs, by key in order, with a value for each."""
 
     keys: np.ndarray
-    log_counts: np.ndarray
+    values: np.ndarray
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each key is known, and its value or 0."""
+        if not len(self.keys):
+            return np.zeros(len(keys), bool), np.zeros(len(keys))
+        place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        known = self.keys[place] == keys
+        return known, np.where(known, self.values[place], 0)
 
 
 def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
@@ -93,7 +91,7 @@ def runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def word_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each word, with an end token after each text, and the number of tokens of each text."""
     words = [[*text.split(), EDGE] for text in texts]
-    lengths = np.array([len(line) for line in words])
+    lengths = np.array([len(line) for line in words], dtype=np.int64)
     hashes = np.fromiter(map(xxh64_intdigest, chain.from_iterable(words)), np.uint64, lengths.sum())
     return hashes.view(np.int64), lengths
 
@@ -105,7 +103,10 @@ def total(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray,
 
 
 def count_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(word, key, count) of the words and byte runs of a partition, summed as far as memory allows."""
+    """(word, key, count) of the words and byte runs of a partition, summed as far as memory allows.
+
+    Held-out text is not counted, but its runs are listed, with count 0 if no other text has them.
+    """
     held: dict[bool, tuple[list, list]] = {True: ([], []), False: ([], [])}
 
     def emit(word: bool) -> Iterator[pa.RecordBatch]:
@@ -117,9 +118,12 @@ def count_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.array(np.full(len(keys[part]), word)), pa.array(keys[part]), pa.array(counts[part])],
                 ["word", "key", "count"])
 
-    for _, texts in chunks(batches):
-        for word, found in ((True, word_keys(texts)[0]), (False, runs(texts)[0])):
-            keys, counts = total([found], [np.ones(len(found))])
+    for part, texts in chunks(batches):
+        learned = ~part.column("held_out").to_numpy(zero_copy_only=False)
+        words = word_keys([text for text, learn in zip(texts, learned) if learn])[0]
+        of_runs = np.repeat(learned, [len(text) + 1 for text in texts])
+        for word, found, each in ((True, words, np.ones(len(words))), (False, runs(texts)[0], of_runs)):
+            keys, counts = total([found], [each])
             held[word][0].append(keys)
             held[word][1].append(counts)
             if sum(map(len, held[word][0])) > KEYS_AT_ONCE:
@@ -132,37 +136,49 @@ def count_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from emit(word)
 
 
-def contexts(keys: np.ndarray) -> np.ndarray:
-    """What each predictor sees of the bytes before, hashed: the last 1 to ORDER, and the word so far.
+def contexts(keys: np.ndarray) -> list[np.ndarray]:
+    """What each predictor sees of the bytes before: the last 1 to ORDER, and the word so far.
 
-    The word so far is cut at ORDER bytes and leaves out what precedes it.
+    The word so far takes in what stands before it. It is cut at ORDER bytes, and at least NEAR bytes long.
     """
     before = keys >> 8
-    word = np.zeros_like(keys)
-    within = np.ones(len(keys), bool)
+    word, within = before & ((1 << 8 * NEAR) - 1), np.ones(len(keys), bool)
     for i in range(ORDER):
         byte = before >> 8 * i & 255
+        if i >= NEAR:
+            word |= np.where(within, byte, 0) << 8 * i
         within &= (byte != 32) & ((byte < 9) | (byte > 13)) & (byte != EDGE[0])
-        word |= np.where(within, byte, 0) << 8 * i
-    seen = np.array([before & ((1 << 8 * length) - 1) for length in range(1, ORDER + 1)] + [word], np.uint64)
-    return (seen * np.uint64(PREDICTORS) + np.arange(PREDICTORS, dtype=np.uint64)[:, None]) << np.uint64(8)
+    return [before & ((1 << 8 * length) - 1) for length in range(1, ORDER + 1)] + [word]
 
 
-def slots(seen_before: np.ndarray, keys: np.ndarray, bit: int, bits: int) -> np.ndarray:
-    """Place of each context in the table of its predictor; the current byte's bits before ``bit`` belong to it."""
-    mixed = (seen_before | ((keys & 255 | 256) >> (8 - bit)).astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-    mixed ^= mixed >> np.uint64(29)
-    mixed *= np.uint64(0xBF58476D1CE4E5B9)
-    return (mixed >> np.uint64(64 - bits)).astype(np.int64) + (np.arange(PREDICTORS) << bits)[:, None]
+def followed(context: np.ndarray, keys: np.ndarray, counts: np.ndarray, bit: int) -> np.ndarray:
+    """For each run, how often a 0 and a 1 came at ``bit`` after its context and the bits before."""
+    so_far = (keys & 255 | 256) >> (8 - bit)
+    codes, distinct = pd.factorize(context << 8 | so_far)
+    ones = np.bincount(codes, counts * (keys >> (7 - bit) & 1), len(distinct))
+    return np.stack([np.bincount(codes, counts, len(distinct)) - ones, ones])[:, codes]
+
+
+def evidence(keys: np.ndarray, counts: np.ndarray, short: Frequent) -> Iterator[np.ndarray]:
+    """For each bit, what each predictor knows of each run: (0 or 1, predictor, run).
+
+    ``keys`` has all runs of each context of NEAR bytes or more, ``short`` all runs of NEAR bytes.
+    """
+    seen_before, short_before = contexts(keys), contexts(short.keys)
+    place = np.searchsorted(short.keys, keys & ((1 << 8 * NEAR) - 1))
+    for bit in range(8):
+        yield np.stack([followed(short_before[i], short.keys, short.values, bit)[:, place] if i < NEAR - 1
+                        else followed(seen_before[i], keys, counts, bit) for i in range(PREDICTORS)], axis=1)
 
 
 def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return np.log((ones + 0.02) / (zeros + 0.02))
 
 
-def gates(often: np.ndarray, bit: int) -> np.ndarray:
-    """The set of mixing weights for each key, by how often its two longest contexts have been seen."""
-    return 8 * (often[-2].astype(np.int64) * (len(SEEN_TIMES) + 1) + often[-1]) + bit
+def gates(seen: np.ndarray, bit: int) -> np.ndarray:
+    """The set of mixing weights for each run, by how often its two longest contexts have been seen."""
+    often = np.digitize(seen.sum(axis=0)[-2:], SEEN_TIMES)
+    return 8 * (often[-2] * (len(SEEN_TIMES) + 1) + often[-1]) + bit
 
 
 def bucket(odds: np.ndarray) -> np.ndarray:
@@ -173,42 +189,28 @@ def mix(weights: np.ndarray, odds: np.ndarray, gate: np.ndarray) -> np.ndarray:
     return np.clip(np.einsum("kn,nk->n", odds, weights[gate]), -12, 12)
 
 
-def log_probability(model: Model, keys: np.ndarray) -> np.ndarray:
-    """log10 of the probability of each key's last byte after the bytes before it."""
-    probability, seen_before = np.ones(len(keys)), contexts(keys)
-    bits = (len(model.odds) // PREDICTORS).bit_length() - 1
-    for bit in range(8):
-        places = slots(seen_before, keys, bit, bits)
-        gate = gates(model.often[places[-2:]], bit)
-        mixed = mix(model.weights, model.odds[places], gate)
-        is_set = (1 / (1 + np.exp(-mixed)) + model.refined[gate, bucket(mixed)]) / 2
+def log_probability(keys: np.ndarray, counts: np.ndarray, short: Frequent, weights: np.ndarray, refined: np.ndarray) -> np.ndarray:
+    """log10 of the probability of each run's last byte after the bytes before it."""
+    probability = np.ones(len(keys))
+    for bit, seen in enumerate(evidence(keys, counts, short)):
+        gate = gates(seen, bit)
+        mixed = mix(weights, log_odds(*seen), gate)
+        is_set = (1 / (1 + np.exp(-mixed)) + refined[gate, bucket(mixed)]) / 2
         probability *= np.where(keys >> (7 - bit) & 1, is_set, 1 - is_set)
     return np.log10(probability)
 
 
-def count_contexts(seen: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> None:
-    """Add to ``seen`` how often a 0 and a 1 followed each hashed context."""
-    seen_before, bits = contexts(keys), (len(seen) // PREDICTORS).bit_length() - 1
-    every_count = np.tile(counts.astype(seen.dtype), PREDICTORS)
-    for bit in range(8):
-        places = 2 * slots(seen_before, keys, bit, bits) + ((keys >> (7 - bit)) & 1)
-        np.add.at(seen.reshape(-1), places.ravel(), every_count)
-
-
-def learn_online(weights: np.ndarray, outcomes: np.ndarray, seen: np.ndarray, keys: np.ndarray,
-                 counts: np.ndarray, rate: float = 0.05, step: int = 2048) -> None:
-    """Pass over byte runs once, correcting weights after each step and tallying how predictions came true."""
-    bits = (len(seen) // PREDICTORS).bit_length() - 1
-    for start in range(0, len(keys), step):
-        now, own = keys[start:start + step], counts[start:start + step]
-        seen_before = contexts(now)
-        for bit in range(8):
-            value = (now >> (7 - bit)) & 1
-            known = seen[slots(seen_before, now, bit, bits)]
+def learn_online(weights: np.ndarray, outcomes: np.ndarray, keys: np.ndarray, counts: np.ndarray, short: Frequent,
+                 rate: float = 0.05, step: int = 2048) -> None:
+    """Pass over the training runs once, correcting weights after each step and tallying how predictions came true."""
+    order = np.random.default_rng(len(keys)).permutation(np.flatnonzero(counts))
+    for bit, every in enumerate(evidence(keys, counts, short)):
+        for start in range(0, len(order), step):
+            now = order[start:start + step]
+            value, own = keys[now] >> (7 - bit) & 1, counts[now]
             # One occurrence less, so that no byte is predicted from itself.
-            zeros = np.maximum(known[..., 0] - (1 - value), 0)
-            ones = np.maximum(known[..., 1] - value, 0)
-            odds, gate = log_odds(zeros, ones), gates(np.digitize((zeros + ones)[-2:], SEEN_TIMES), bit)
+            seen = np.maximum(every[:, :, now] - np.stack([1 - value, value])[:, None], 0)
+            odds, gate = log_odds(*seen), gates(seen, bit)
             mixed = mix(weights, odds, gate)
             np.add.at(outcomes.reshape(-1), 2 * (BUCKETS * gate + bucket(mixed)) + value, own.astype(float))
             error = own * (value - 1 / (1 + np.exp(-mixed)))
@@ -217,55 +219,25 @@ def learn_online(weights: np.ndarray, outcomes: np.ndarray, seen: np.ndarray, ke
                 weights[:, predictor] += np.bincount(gate, change, GATES)
 
 
-def columns(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return batch.column("key").to_numpy(), batch.column("count").to_numpy()
-
-
-def pack(places: pd.DataFrame) -> pd.DataFrame:
-    """One stretch of the context table as bytes."""
-    counts = np.zeros(PLACES_TOGETHER, np.float32)
-    counts[places["place"] % PLACES_TOGETHER] = places["count"]
-    return pd.DataFrame({"stretch": [places["stretch"][0]], "counts": [counts.tobytes()]})
+def whole(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """All runs of a partition and their counts, in order, so that the result does not depend on how they came."""
+    parts = [(batch.column("key").to_numpy(), batch.column("count").to_numpy()) for batch in batches]
+    if not parts:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    keys, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(keys)
+    return keys[order], counts[order]
 
 
-def learn_contexts(grams: DataFrame, bits: int) -> np.ndarray:
-    """Count what followed each hashed context in the training text.
-
-    ``grams`` has byte runs and their counts. Each partition sums its own
-    tables; only the finished table of 2 * PREDICTORS * 2 ** bits numbers
-    reaches the driver, whatever the size of the corpus.
-    """
-    def tables(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((PREDICTORS << bits, 2))
-        for batch in batches:
-            count_contexts(table, *columns(batch))
-        seen = table.ravel()
-        places = np.flatnonzero(seen)
-        for i in range(0, len(places), 100_000):
-            part = places[i:i + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(seen[part])], ["place", "count"])
-
-    counted = (grams.mapInArrow(tables, "place int, count double").groupBy("place").agg(F.sum("count").alias("count"))
-               .withColumn("stretch", F.expr(f"place div {PLACES_TOGETHER}")).groupBy("stretch")
-               .applyInPandas(pack, "stretch long, counts binary"))
-    seen = np.zeros(2 * PREDICTORS << bits, np.float32)
-    for stretch, counts in counted.toLocalIterator():
-        start = stretch * PLACES_TOGETHER
-        seen[start:start + PLACES_TOGETHER] = np.frombuffer(counts, np.float32)[:len(seen) - start]
-    return seen.reshape(-1, 2)
-
-
-def learn_mixer(grams: DataFrame, seen: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+def learn_mixer(grams: DataFrame, short: Broadcast) -> tuple[np.ndarray, np.ndarray]:
     """Weights of the predictors, averaged over the partitions that learn them, and the refinement."""
     def mixers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, outcomes, learned = np.tile(FIRST_WEIGHTS, (GATES, 1)), np.zeros((GATES, BUCKETS, 2)), 0
-        for batch in batches:
-            keys, counts = columns(batch)
-            learn_online(weights, outcomes, seen.value, keys, counts)
-            learned += len(keys)
-        if learned:
+        weights, outcomes = np.tile(FIRST_WEIGHTS, (GATES, 1)), np.zeros((GATES, BUCKETS, 2))
+        keys, counts = whole(batches)
+        if counts.any():
+            learn_online(weights, outcomes, keys, counts, short.value)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([learned]), pa.array([weights.ravel().tolist()]), pa.array([outcomes.ravel().tolist()])],
+                [pa.array([np.count_nonzero(counts)]), pa.array([weights.ravel().tolist()]), pa.array([outcomes.ravel().tolist()])],
                 ["learned", "weights", "outcomes"])
 
     parts = grams.mapInArrow(mixers, "learned long, weights array<double>, outcomes array<double>")
@@ -283,7 +255,34 @@ def learn_mixer(grams: DataFrame, seen: Broadcast) -> tuple[np.ndarray, np.ndarr
     return (values[:split] / learned).reshape(GATES, PREDICTORS), refined
 
 
-def score_documents(docs: DataFrame, held_out, bits: int = 19, frequent_words: int = 100_000) -> DataFrame:
+def score_runs(grams: DataFrame) -> DataFrame:
+    """(key, count, log_probability) of every byte run of the corpus (key, count)."""
+    near = (1 << 8 * NEAR) - 1
+    # At most 2 ** 24 runs of three bytes exist, and text has far fewer.
+    short = grams.groupBy(F.col("key").bitwiseAND(near).alias("key")).agg(F.sum("count").alias("count")).toPandas().sort_values("key")
+    short = grams.sparkSession.sparkContext.broadcast(Frequent(short["key"].to_numpy(np.int64), short["count"].to_numpy(np.int64)))
+    tasks = grams.count() // RUNS_A_TASK + 1
+    grams = grams.repartition(max(tasks, 12), F.shiftright("key", 8).bitwiseAND(near))
+    weights, refined = learn_mixer(grams, short)
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = whole(batches)
+        if len(keys):
+            logs = log_probability(keys, counts, short.value, weights, refined)
+            for i in range(0, len(keys), 100_000):
+                part = slice(i, i + 100_000)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[part]), pa.array(counts[part]), pa.array(logs[part])],
+                                                 ["key", "count", "log_probability"])
+
+    return stored(grams.mapInArrow(score, "key long, count long, log_probability double"), "language-runs")
+
+
+def most_frequent(table: DataFrame, value, size: int) -> Frequent:
+    top = table.orderBy(F.desc("count"), "key").limit(size).select("key", value.alias("value")).toPandas().sort_values("key")
+    return Frequent(top["key"].to_numpy(np.int64), top["value"].to_numpy(float))
+
+
+def score_documents(docs: DataFrame, held_out, frequent_words: int = 100_000, frequent_runs: int = 1_000_000) -> DataFrame:
     """Score every document with models learned from those for which ``held_out`` is false.
 
     ``docs`` has doc_id and text. Tokens are the words of the text with A-Z in
@@ -295,48 +294,48 @@ def score_documents(docs: DataFrame, held_out, bits: int = 19, frequent_words: i
     """
     spark = docs.sparkSession
     marked = docs.select("doc_id", "text", held_out.alias("held_out"))
-    counted = stored(marked.where("not held_out").select("text")
+    counted = stored(marked.select("text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
                      .mapInArrow(count_keys, "word boolean, key long, count long")
                      .groupBy("word", "key").agg(F.sum("count").alias("count")), "language-counts")
     words, grams = counted.where("word").select("key", "count"), counted.where("not word").select("key", "count")
     tokens, kinds = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    seen = learn_contexts(grams, bits)
-    weights, refined = learn_mixer(grams, spark.sparkContext.broadcast(seen))
-    model = spark.sparkContext.broadcast(Model(
-        log_odds(seen[:, 0], seen[:, 1]), np.digitize(seen.sum(axis=1), SEEN_TIMES).astype(np.uint8),
-        weights.astype(np.float32), refined.astype(np.float32)))
-    top = words.orderBy(F.desc("count"), "key").limit(frequent_words).toPandas().sort_values("key")
-    frequent = spark.sparkContext.broadcast(Words(top["key"].to_numpy(np.int64), np.log10(top["count"].to_numpy(float) + 0.1)))
+    scored_runs = score_runs(grams)
+    frequent = spark.sparkContext.broadcast((most_frequent(words, F.log10(F.col("count") + 0.1), frequent_words),
+                                             most_frequent(scored_runs, F.col("log_probability"), frequent_runs)))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known_words, known_runs = frequent.value
         for batch, texts in chunks(batches):
             keys, starts = runs(texts)
             codes, distinct = pd.factorize(keys)
-            scores = np.add.reduceat(log_probability(model.value, distinct)[codes], starts)
+            found, values = known_runs.look_up(distinct)
+            scores, rare_run = np.add.reduceat(values[codes], starts), ~found[codes]
+            rare_runs = np.append(0, np.cumsum(np.add.reduceat(rare_run.astype(np.int64), starts))).astype(np.int32)
             tokens, lengths = word_keys(texts)
             ends = np.cumsum(lengths)
-            place = np.searchsorted(frequent.value.keys, tokens)
-            place[place == len(frequent.value.keys)] = 0
-            known = frequent.value.keys[place] == tokens if len(frequent.value.keys) else np.zeros(len(tokens), bool)
-            logs = np.where(known, frequent.value.log_counts[place], 0) if known.any() else np.zeros(len(tokens))
+            known, logs = known_words.look_up(tokens)
             rare = np.concatenate([[0], np.cumsum(~known)[ends - 1]]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("held_out"), pa.array([len(text) for text in texts]),
                  pa.array(lengths), pa.array(np.add.reduceat(known.astype(np.int64), ends - lengths)),
                  pa.array(np.add.reduceat(logs, ends - lengths)), pa.array(scores),
-                 pa.ListArray.from_arrays(pa.array(rare), pa.array(tokens[~known]))],
-                ["doc_id", "held_out", "n_bytes", "n_tokens", "n_frequent", "frequent_logs", "score", "rare"])
+                 pa.ListArray.from_arrays(pa.array(rare), pa.array(tokens[~known])),
+                 pa.ListArray.from_arrays(pa.array(rare_runs), pa.array(keys[rare_run]))],
+                ["doc_id", "held_out", "n_bytes", "n_tokens", "n_frequent", "frequent_logs", "score", "rare", "rare_runs"])
 
     scored = stored(marked.mapInArrow(score, """doc_id long, held_out boolean, n_bytes long, n_tokens long,
-        n_frequent long, frequent_logs double, score double, rare array<long>""")
+        n_frequent long, frequent_logs double, score double, rare array<long>, rare_runs array<long>""")
         .withColumn("place", F.monotonically_increasing_id()), "language-scores")
     rare = (scored.select("place", F.explode("rare").alias("key")).join(words, "key")
             .groupBy("place").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 0.1)).alias("rare_logs")))
+    rare_runs = (scored.select(F.col("place").alias("place_of_runs"), F.explode("rare_runs").alias("key")).join(scored_runs, "key")
+                 .groupBy("place_of_runs").agg(F.sum("log_probability").alias("rare_score")))
+    all_score = F.col("score") + F.coalesce("rare_score", F.lit(0.0))
     n_known = F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))
     unknown = (F.col("n_tokens") - n_known) * float(np.log10(0.1))
     logs = F.col("frequent_logs") + F.coalesce("rare_logs", F.lit(0.0)) + unknown
     per_token = float(np.log10(tokens + 0.1 * (kinds + 1)))
-    return scored.join(rare, "place", "left").select(
+    return scored.join(rare, "place", "left").join(rare_runs, F.col("place") == F.col("place_of_runs"), "left").select(
         "doc_id", "held_out", "n_tokens", n_known.alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (logs - F.col("n_tokens") * per_token).alias("base_score"), "score",
-        (-F.col("score") / float(np.log10(2)) / (F.col("n_bytes") + 1)).alias("bits_per_byte"))
+        (logs - F.col("n_tokens") * per_token).alias("base_score"), all_score.alias("score"),
+        (-all_score / float(np.log10(2)) / (F.col("n_bytes") + 1)).alias("bits_per_byte"))

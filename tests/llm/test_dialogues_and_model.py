@@ -55,7 +55,7 @@ def scored(spark):
     text = lambda: " ".join("".join(pick.choices(syllables, k=pick.randint(4, 6))) for _ in range(pick.randint(1, 200)))
     rows = [(i, text().capitalize()) for i in range(300)] + [(300, None), (301, ""), (302, "zzz ZZZ\n"), (302, "zzz ZZZ\n")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    return rows, score_documents(docs, F.col("doc_id") % 10 == 0, bits=14, frequent_words=50).collect()
+    return rows, score_documents(docs, F.col("doc_id") % 10 == 0, frequent_words=50, frequent_runs=500).collect()
 
 
 def test_word_baseline_equals_a_plain_count(scored):
