@@ -6,7 +6,8 @@ country code, an address with "at" for the sign. Such candidates are labelled
 by several weak voters: number formats, lists of known prefixes and domains,
 and the words before. Expectation maximisation estimates from their agreement
 over the whole corpus how reliable each voter is, and the resulting labels
-train the classifier that decides on each span.
+train the classifier that decides on each span. It does not see the votes but how the span
+is written and what stands around it, so it also learns signs that no voter knows.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import re
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
 from playlens.llm.texts import map_rows, stored
 
@@ -35,13 +37,15 @@ LOOSE_EMAIL = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+ ?(?:\(at\)|\[a
 PHONE_FORMAT = re.compile(r"\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}|0[0-9]{2,4}[ /-][0-9 -]{5,}")
 CARD_FORMAT = re.compile(r"[0-9]{4}(?:[ -]?[0-9]{4}){3}|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5}")
 DATE_OR_AMOUNT = re.compile(r"(?:19|20)[0-9]{2}[.-][0-9]{1,2}[.-][0-9]{1,2}.*|[0-9]{1,3}(?:\.[0-9]{3})+")
-# First digits of card networks, and of national phone numbers.
-CARD_PREFIXES = ("4", "34", "37", "51", "52", "53", "54", "55", "6011", "65")
-PHONE_PREFIXES = ("0", "1", "(0", "(1", "555", "800", "(555", "(800")
-MAIL_DOMAINS = ("com", "org", "net", "edu", "de", "fr", "es", "uk")
+# First digits of the card networks, and of national phone numbers: a trunk prefix or a North American area code.
+CARD_PREFIX = re.compile(r"4|5[1-5]|2(?:22[1-9]|2[3-9]|[3-6]|7[01]|720)|3[47]|3(?:0[0-5]|[68])|35(?:2[89]|[3-8])|6(?:011|4[4-9]|5)")
+PHONE_PREFIX = re.compile(r"\(?0|1?[ .-]?\(?[2-9][0-8][0-9]")
+MAIL_DOMAINS = frozenset("""com org net edu gov info biz name io dev app me tv co ai eu
+    ar at au be br ca ch cl cn cz de dk es fi fr gr hu ie il in it jp kr mx nl no nz pl pt ro ru se sg tr ua uk us za""".split())
 PERSONAL_CONTEXT = re.compile(r"(?i)\b(?:phone|tel|call|mobile|fax|mail|contact|write to|reach|card|visa|mastercard|account)\W{0,3}(?:\w+\W+)?\Z")
 OTHER_CONTEXT = re.compile(r"(?i)(?:\b(?:isbn|version|page|no|id|order|part|serial|total|price)\W{0,3}|[$€£#=/]\s?)\Z")
 CONTEXT_CHARS = 40
+FEATURES = 1 << 12
 
 # Voters, each of which can say yes, no or nothing about a candidate.
 VOTERS = ("format", "gazetteer", "context", "length")
@@ -88,9 +92,9 @@ def vote(text: str, kind: int, start: int, end: int) -> tuple[int, ...]:
     elif kind == 1:
         form, listed, fits = 0, not value.startswith("0"), True
     else:
-        pattern, prefixes = (CARD_FORMAT, CARD_PREFIXES) if kind == 2 else (PHONE_FORMAT, PHONE_PREFIXES)
+        pattern, prefix = (CARD_FORMAT, CARD_PREFIX) if kind == 2 else (PHONE_FORMAT, PHONE_PREFIX)
         form = -1 if DATE_OR_AMOUNT.fullmatch(value) else int(bool(pattern.fullmatch(value.lstrip("+")))) or -(kind == 3)
-        listed = value.lstrip("+").startswith(prefixes)
+        listed = prefix.match(value.lstrip("+")) and not DATE_OR_AMOUNT.fullmatch(value)
         fits = length in (15, 16) if kind == 2 else 9 <= length <= 12
     context = 1 if PERSONAL_CONTEXT.search(before) else -1 if OTHER_CONTEXT.search(before) else 0
     return form, 1 if listed else -1, context, 1 if fits else -1
@@ -116,14 +120,28 @@ def pattern_of(kind: int, votes: tuple[int, ...]) -> int:
     return kind
 
 
+def features(text: str, kind: int, start: int, end: int) -> list[int]:
+    """How a span is written and what stands around it, hashed to places below FEATURES."""
+    value = text[start:end]
+    shape = re.sub("[a-z]+", "a", re.sub("[0-9]", "9", value.lower()))
+    digits = re.sub("[^0-9]", "", value)
+    before, after = text[max(0, start - CONTEXT_CHARS):start].lower(), text[end:end + CONTEXT_CHARS].lower()
+    words = re.findall(r"\w+", before)[-2:] + [""] * 2
+    signs = [f"shape {shape[:30]}", f"marks {re.sub('[9a]', '', shape)[:12]}", f"digits {len(digits)}", f"first {digits[:2]}",
+             f"word {words[0] if not words[1] else words[1]}", f"words {words[:2]}", f"next {''.join(re.findall(r'[a-z]+', after)[:1])}",
+             f"left {before[-1:]}", f"right {after[:1]}", ""]
+    return sorted({xxh32_intdigest(f"{kind} {sign}") % FEATURES for sign in signs})
+
+
 def scan(doc_id, content, text):
     """Strict spans of one text, and all candidates with their vote pattern."""
     text = text or ""
     strict = strict_spans(text)
     loose = loose_spans(text, strict)
-    yield (doc_id, content, [dict(zip(("kind", "start", "end"), span)) for span in strict],
-           [dict(zip(("kind", "start", "end"), span), pattern=pattern_of(span[0], vote(text, *span))) for span in loose],
-           [pattern_of(span[0], vote(text, *span)) for span in strict])
+    candidate = lambda span: {"pattern": pattern_of(span[0], vote(text, *span)), "features": features(text, *span)}
+    named = lambda span: dict(zip(("kind", "start", "end"), span))
+    yield (doc_id, content, [named(span) for span in strict], [named(span) | candidate(span) for span in loose],
+           [candidate(span) for span in strict])
 
 
 def label_by_agreement(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
@@ -147,45 +165,51 @@ def label_by_agreement(votes: np.ndarray, counts: np.ndarray, rounds: int = 100)
     return truth
 
 
-def train_classifier(features: np.ndarray, truth: np.ndarray, counts: np.ndarray, steps: int = 500) -> np.ndarray:
-    """Weights of a logistic regression on soft labels, with a small penalty."""
-    weights, share = np.zeros(features.shape[1]), counts / counts.sum()
+def train_classifier(spans: list[list[int]], truth: np.ndarray, steps: int = 300, rate: float = 0.3) -> np.ndarray:
+    """Weight of each feature in a logistic regression on soft labels, with a small penalty."""
+    weights, squares = np.zeros(FEATURES), np.full(FEATURES, 1e-12)
+    if not spans:
+        return weights
+    row, feature = np.repeat(np.arange(len(spans)), [len(span) for span in spans]), np.concatenate(spans)
     for _ in range(steps):
-        error = truth - 1 / (1 + np.exp(-features @ weights))
-        weights += features.T @ (share * error) - 1e-3 * weights
+        error = truth - 1 / (1 + np.exp(-np.bincount(row, weights[feature], len(spans))))
+        slope = np.bincount(feature, error[row], FEATURES) / len(spans) - 1e-5 * weights
+        squares += slope**2
+        weights += rate * slope / np.sqrt(squares)
     return weights
 
 
-def accepted_patterns(patterns: list[tuple[int, int]]) -> list[int]:
-    """Vote patterns (with how often each occurs) that the trained classifier takes for personal data."""
+def labels(patterns: list[tuple[int, int]]) -> dict[int, float]:
+    """For each vote pattern (with how often it occurs), the probability that such candidates are personal data."""
     if not patterns:
-        return []
+        return {}
     codes, counts = np.array(patterns).T
     votes = np.array([codes // 3 ** i % 3 - 1 for i in range(len(VOTERS) - 1, -1, -1)]).T
-    kinds = np.eye(len(KINDS))[codes // 3 ** len(VOTERS)]
-    truth = label_by_agreement(votes, counts.astype(float))
-    features = np.hstack([kinds, votes == 1, votes == -1]).astype(float)
-    return codes[features @ train_classifier(features, truth, counts.astype(float)) > 0].tolist()
+    return dict(zip(codes.tolist(), label_by_agreement(votes, counts.astype(float)).tolist()))
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
+def find_personal_data(docs: DataFrame, training_spans: int = 50_000) -> DataFrame:
     """(row, doc_id, strict, added): spans of personal data for each row of ``docs`` (doc_id, text).
 
     Spans are structs of kind (a place in KINDS), start and end in code points,
     end exclusive. ``strict`` holds all strict matches, ``added`` those loosely
-    written candidates that the classifier accepts. Voters and classifier are
-    fitted on all candidates of the corpus, strict ones included: only the
-    counts of the vote patterns, of which there are at most 324, are collected.
+    written candidates that the classifier accepts. The voters' reliability comes from all
+    candidates of the corpus, strict ones included, by the counts of the at most 324 vote patterns.
+    The classifier is trained on at most ``training_spans`` of them, drawn by hash.
     NULL and empty texts hold nothing.
     """
     span = "kind: int, start: int, end: int"
     scanned = stored(map_rows(docs.select("doc_id", F.xxhash64("text"), "text"), scan,
                               f"doc_id long, content long, strict array<struct<{span}>>, "
-                              f"loose array<struct<{span}, pattern: int>>, strict_patterns array<int>"), "personal-data")
-    patterns = (scanned.select(F.explode(F.concat("strict_patterns", F.transform("loose", lambda s: s["pattern"]))).alias("pattern"))
-                .groupBy("pattern").count().orderBy("pattern").collect())
-    accepted = F.array(*map(F.lit, accepted_patterns([tuple(row) for row in patterns]))).cast("array<int>")
-    added = F.transform(F.filter("loose", lambda s: F.array_contains(accepted, s["pattern"])), lambda s: s.dropFields("pattern"))
+                              f"loose array<struct<{span}, pattern: int, features: array<int>>>, "
+                              "strict_signs array<struct<pattern: int, features: array<int>>>"), "personal-data")
+    candidates = scanned.select("content", F.posexplode(F.concat("strict_signs", F.transform(
+        "loose", lambda s: F.struct(s["pattern"].alias("pattern"), s["features"].alias("features"))))).alias("place", "span"))
+    truth = labels([tuple(row) for row in candidates.groupBy("span.pattern").count().orderBy("pattern").collect()])
+    drawn = candidates.orderBy(F.xxhash64("content", "place"), "span").limit(training_spans).select("span.*").collect()
+    weights = F.lit(train_classifier([row["features"] for row in drawn], np.array([truth[row["pattern"]] for row in drawn])))
+    total = lambda s: F.aggregate(s["features"], F.lit(0.0), lambda so_far, feature: so_far + F.get(weights, feature))
+    added = F.transform(F.filter("loose", lambda s: total(s) > 0), lambda s: s.dropFields("pattern", "features"))
     return scanned.select(F.struct("doc_id", "content").alias("row"), "doc_id", "strict", added.alias("added"))
 
 

@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import random
 import re
+import time
 
 import pytest
 import xxhash
@@ -16,7 +17,7 @@ from playlens.llm.licences import find_licences, known_licences
 from playlens.llm.line_dedup import common_blocks, patience_matches, repeated_passages, without_repeated_passages
 from playlens.llm.line_quality import judge_documents, keep_good_documents
 from playlens.llm.mixing import count_copies, fit_budget, knapsack, mix_sources
-from playlens.llm.personal_data import find_personal_data
+from playlens.llm.personal_data import find_personal_data, loose_spans, vote
 from playlens.llm.secrets import KINDS, secret_report
 from playlens.llm.simhash import keep_one_of_each, links_within, near_duplicates
 
@@ -309,6 +310,41 @@ def test_personal_data_equals_plain_matches_and_adds_agreed_ones(spark, docs):
     assert find_personal_data(docs).count() == docs.count()
 
 
+def test_span_classifier_beats_plain_voting(spark):
+    """Phone numbers after a word that no voter knows, and part numbers in the same formats after another."""
+    # All numbers here are made up for the test.
+    pick, texts, truth = random.Random(8), [], []
+    for i in range(600):
+        digits = [pick.randint(200, 989), pick.randint(200, 999), pick.randint(1000, 9999)]
+        personal = i % 2 == 0
+        known = pick.random() < 0.5  # half of them also carry a sign that the voters know
+        form = "{}-{}-{}" if pick.random() < (0.7 if personal else 0.3) else "{}{}{}"
+        sign = ("phone " if personal else "serial ") if known else ""
+        texts.append(f"{sentence(3, i)} {sign}{'handy' if personal else 'gizmo'} {form.format(*digits)} end")
+        truth.append(personal)
+    got = {r["doc_id"]: bool(r["added"]) for r in
+           find_personal_data(spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], COLUMNS)).collect()}
+    voted = [any(sum(vote(text, *span)) > 0 for span in loose_spans(text, [])) for text in texts]
+    right = lambda answers: sum(answer == true for answer, true in zip(answers, truth)) / len(truth)
+    assert right([got[i] for i in range(len(texts))]) > max(0.75, right(voted) + 0.2)
+
+
+@pytest.mark.parametrize("run", ["7", "a", "-", "A1b", "\n-", "1.", "user "])
+def test_long_runs_of_one_sign_are_read_once(spark, run):
+    table = spark.createDataFrame([(1, run * (400_000 // len(run)), "a")], COLUMNS)
+    began = time.monotonic()
+    for found in (find_personal_data(table), secret_report(table), find_licences(table, known_licences(spark))):
+        assert found.count() == 1 and found.collect()
+    assert time.monotonic() - began < 60
+
+
+def test_foreign_text_before_a_licence_counts(spark):
+    mit = next(r["text"] for r in known_licences(spark).collect() if r["licence"] == "MIT" and len(r["text"]) > 100)
+    rows = [(1, "这是一个文本\n© 2020\n" + mit, "a"), (2, "-- © 2020 某人\n" + mit, "a")]
+    got = find_licences(spark.createDataFrame(rows, COLUMNS), known_licences(spark)).collect()
+    assert {r["doc_id"]: r["licence"] for r in got} == {1: None, 2: "MIT"}
+
+
 def test_licences_match_whatever_their_form(spark, docs):
     mit = next(r["text"] for r in known_licences(spark).collect() if r["licence"] == "MIT" and len(r["text"]) > 100)
     disguised = "(c) 2020 Someone\n" + mit.split("\n", 1)[1].replace('"', "''").replace("sublicense", "sub-licence").upper()
