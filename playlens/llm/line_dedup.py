@@ -158,8 +158,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
     shared = (held.groupBy("run").agg(F.min("row").alias("source"), F.max("row").alias("last"))
               .where("source != last").select("run", "source"))
     links = held.join(shared, "run").where("row != source").select("row", "source").distinct()
-    # Repeated rows are one document here.
-    texts = lined.select("row", "lines", "words").dropDuplicates(["row"])
+    # Repeated rows are one document here. Stored, so that Spark can split the many links to one source.
+    texts = stored(lined.select("row", "lines", "words").dropDuplicates(["row"]), "line-dedup-texts")
     sources = texts.select(F.col("row").alias("source"), F.col("lines").alias("source_lines"))
     blocks = map_rows(links.join(texts, "row").join(sources, "source").select("row", "lines", "words", "source", "source_lines"),
                       align, f"row {ROW}, words array<int>, source_id long, cut array<int>")
