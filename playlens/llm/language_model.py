@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -259,8 +259,8 @@ def score_runs(grams: DataFrame) -> DataFrame:
     """(key, count, log_probability) of every byte run of the corpus (key, count)."""
     near = (1 << 8 * NEAR) - 1
     # At most 2 ** 24 runs of three bytes exist, and text has far fewer.
-    short = grams.groupBy(F.col("key").bitwiseAND(near).alias("key")).agg(F.sum("count").alias("count")).toPandas().sort_values("key")
-    short = grams.sparkSession.sparkContext.broadcast(Frequent(short["key"].to_numpy(np.int64), short["count"].to_numpy(np.int64)))
+    short = grams.groupBy(F.col("key").bitwiseAND(near).alias("key")).agg(F.sum("count").alias("value"))
+    short = grams.sparkSession.sparkContext.broadcast(in_memory(short))
     tasks = grams.count() // RUNS_A_TASK + 1
     grams = grams.repartition(max(tasks, 12), F.shiftright("key", 8).bitwiseAND(near))
     weights, refined = learn_mixer(grams, short)
@@ -277,9 +277,14 @@ def score_runs(grams: DataFrame) -> DataFrame:
     return stored(grams.mapInArrow(score, "key long, count long, log_probability double"), "language-runs")
 
 
-def most_frequent(table: DataFrame, value, size: int) -> Frequent:
-    top = table.orderBy(F.desc("count"), "key").limit(size).select("key", value.alias("value")).toPandas().sort_values("key")
-    return Frequent(top["key"].to_numpy(np.int64), top["value"].to_numpy(float))
+def in_memory(table: DataFrame) -> Frequent:
+    """A table of bounded size (key, value) on the driver."""
+    rows = table.toArrow().sort_by("key")
+    return Frequent(*(rows[name].to_numpy() for name in ("key", "value")))
+
+
+def most_frequent(table: DataFrame, value: Column, size: int) -> Frequent:
+    return in_memory(table.orderBy(F.desc("count"), "key").limit(size).select("key", value.alias("value")))
 
 
 def score_documents(docs: DataFrame, held_out, frequent_words: int = 100_000, frequent_runs: int = 1_000_000) -> DataFrame:
