@@ -30,10 +30,10 @@ from xxhash import xxh64_intdigest
 from playlens.llm.texts import stored
 
 # Bytes of context that any predictor looks at.
-ORDER = 6
+ORDER = 5
 PREDICTORS = ORDER + 1
 # Where the mixer starts: longer contexts know more, the longest are seldom seen.
-FIRST_WEIGHTS = np.array([0.0, 0.1, 0.2, 0.2, 0.3, 0.3, 0.2])
+FIRST_WEIGHTS = np.array([0.0, 0.1, 0.2, 0.3, 0.3, 0.2])
 # Starts and ends each text; this byte never occurs in UTF-8.
 EDGE = b"\xff"
 # Gates: the bit, and how often its two longest contexts have been seen.
