@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from playlens.operators import colistening, extracts, history as H, phases, plays as P, profiles, quality, rollups, snapshots, songs, taste, views
 from playlens.operators.enrich import REPORT_AS_OF, enrich
 from playlens.operators.landed import load_lines
-from playlens.schemas import RAW_COLUMNS
+from playlens.schemas import PLAYS, RAW_COLUMNS
 from playlens.session import checkpoint_root, scratch_path, stored
 from playlens.sources.tables import read_landed_lines, read_listen_records
 
@@ -186,7 +186,8 @@ def approx_artist_reach(spark, tables_dir):
 
 
 def approx_daily_distinct_tracks(spark, tables_dir):
-    return P.approx_daily_distinct_tracks(_plays(spark, tables_dir))
+    # Repeated deliveries do not change how many are distinct.
+    return P.approx_daily_distinct_tracks(_records(spark, tables_dir).where(F.col("source") == PLAYS))
 
 
 def approx_popularity_quantiles(spark, tables_dir):
