@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlens.llm.texts import let
 
 START, END = "<|im_start|>", "<|im_end|>"
 
