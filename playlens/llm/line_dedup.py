@@ -1,9 +1,10 @@
 """Delete passages that a document repeats from an earlier one.
 
-Documents that overlap are found through the runs of lines they share and aligned
-line by line with patience diff. Blocks of lines that both hold are cut from the
-later document, also those that alignment cannot place because they have moved
-or occur several times.
+Documents that overlap are found through the rarest lines they share and aligned
+line by line with patience diff. Common blocks are cut from the later document. A
+passage goes on over a single changed line, so an edited copy leaves no scraps
+behind. Passages that alignment cannot place, because they have moved or occur
+several times, are looked up.
 """
 
 from __future__ import annotations
@@ -52,6 +53,16 @@ def line_runs(lines: list[int], words: list[int], min_words: int) -> list[tuple[
     return [((hashes[end] - hashes[start] * powers[end - start]) % PRIME, start, end) for start, end in places]
 
 
+def rare_runs(lines: list[int], words: list[int], holders: dict[int, int], min_words: int) -> set[tuple[int, int]]:
+    """(rarest line, run) for each run that other documents may hold too.
+
+    ``holders`` counts the documents with a line, for lines that several have.
+    """
+    held = [(holders.get(line, 1), line) if line else (float("inf"), 0) for line in lines]
+    rarest = ((min(held[start:end]), run) for run, start, end in line_runs(lines, words, min_words))
+    return {(line, run) for (count, line), run in rarest if count > 1}
+
+
 def rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """A longest run of pairs, sorted by their first part, in which the second part rises."""
     tops: list[int] = []
@@ -96,15 +107,19 @@ def patience_matches(old: list[int], new: list[int]) -> list[tuple[int, int]]:
 
 
 def aligned_blocks(old: list[int], new: list[int], new_words: list[int], min_words: int) -> set[int]:
-    """Lines of ``new`` in aligned blocks of at least ``min_words`` words."""
-    cut, block, words, last = set(), [], 0, None
-    for i, j in [*patience_matches(old, new), (-1, -1)]:
-        if last != (i - 1, j - 1):
+    """Lines of ``new`` in aligned passages of at least ``min_words`` common words.
+
+    A passage goes on where at most one line on either side was changed, added or left out.
+    """
+    cut, passage, words, last = set(), [], 0, (-1, -1)
+    for i, j in [*patience_matches(old, new), (len(old) + 2, len(new) + 2)]:
+        if max(i - last[0], j - last[1]) > 2:
             if words >= min_words:
-                cut.update(block)
-            block, words = [], 0
-        block.append(j)
-        words += new_words[j]
+                cut.update(passage)
+            passage, words = [], 0
+        if j < len(new):
+            passage.append(j)
+            words += new_words[j]
         last = (i, j)
     return cut
 
@@ -131,6 +146,29 @@ def common_blocks(old: list[int], new: list[int], new_words: list[int], min_word
     return sorted(cut)
 
 
+def overlapping_documents(texts: DataFrame, min_words: int) -> DataFrame:
+    """(row, source): each document and the earlier ones that hold passages of it.
+
+    Lines that one document alone holds rule out every run across them. Each run
+    left is filed under its rarest line and leads to the first document with
+    the whole run. The counts are stored, so that Spark can split the documents
+    of a very common line over several tasks.
+    """
+    held = texts.select("row", F.explode(F.array_distinct(F.array_remove("lines", F.lit(0)))).alias("line"))
+    holders = stored(held.groupBy("line").agg(F.count("*").alias("holders")).where("holders > 1"), "line-dedup-holders")
+    shared = held.join(holders, "line").groupBy("row").agg(F.collect_list(F.struct("line", "holders")).alias("shared"))
+
+    def file_runs(row, lines, words, shared):
+        for line, run in rare_runs(lines, words, {s["line"]: s["holders"] for s in shared}, min_words):
+            yield row, line, run
+
+    runs = stored(map_rows(texts.join(shared, "row").select("row", "lines", "words", "shared"), file_runs,
+                           f"row {ROW}, line long, run long"), "line-dedup-runs")
+    first = stored(runs.groupBy("line", "run").agg(F.min("row").alias("source"), F.max("row").alias("last"))
+                   .where("source != last").drop("last"), "line-dedup-first")
+    return runs.join(first, ["line", "run"]).where("row != source").select("row", "source").distinct()
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
     """(row, doc_id, cut_lines, cut_words, n_words, sources) for each document that repeats a passage.
 
@@ -138,28 +176,23 @@ def repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
     an earlier document (smaller ``doc_id``, then content; NULL ids come first)
     holds in the same order. Each run of lines that just reaches ``min_words``
     leads to the first document with the whole run and to no other, so a
-    passage that a third of all documents share costs one link each.
+    passage that a third of all documents share costs one link each. Lines that
+    alignment finds next to a passage, past a single changed line, are cut too.
     ``sources`` lists the ids of the earlier documents. Repeated rows are one
     document and keep their text; NULL and empty texts repeat nothing.
     """
     def measure(doc_id, content, text):
-        lines, words = line_hashes(text)
-        yield doc_id, content, lines, words, list({run for run, *_ in line_runs(lines, words, min_words)})
+        yield {"doc_id": doc_id, "content": content}, *line_hashes(text)
 
     def align(row, lines, words, source, source_lines):
         cut = common_blocks(source_lines, lines, words, min_words)
         if cut:
             yield row, words, source["doc_id"], cut
 
-    lined = stored(map_rows(docs.select("doc_id", F.xxhash64("text"), "text"), measure,
-                            "doc_id long, content long, lines array<long>, words array<int>, runs array<long>")
-                   .select(F.struct("doc_id", "content").alias("row"), "lines", "words", "runs"), "line-dedup")
-    held = lined.select("row", F.explode("runs").alias("run"))
-    shared = (held.groupBy("run").agg(F.min("row").alias("source"), F.max("row").alias("last"))
-              .where("source != last").select("run", "source"))
-    links = held.join(shared, "run").where("row != source").select("row", "source").distinct()
-    # Repeated rows are one document here. Stored, so that Spark can split the many links to one source.
-    texts = stored(lined.select("row", "lines", "words").dropDuplicates(["row"]), "line-dedup-texts")
+    # Stored, so that Spark can split the many links to one source.
+    texts = stored(map_rows(docs.select("doc_id", F.xxhash64("text"), "text"), measure,
+                            f"row {ROW}, lines array<long>, words array<int>").dropDuplicates(["row"]), "line-dedup")
+    links = overlapping_documents(texts, min_words)
     sources = texts.select(F.col("row").alias("source"), F.col("lines").alias("source_lines"))
     blocks = map_rows(links.join(texts, "row").join(sources, "source").select("row", "lines", "words", "source", "source_lines"),
                       align, f"row {ROW}, words array<int>, source_id long, cut array<int>")

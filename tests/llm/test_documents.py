@@ -173,6 +173,34 @@ def test_common_blocks_equal_a_comparison_of_all_runs():
         assert {k for k in common_blocks(old, new, [words[line] for line in new], 15) if new[k]} == expected
 
 
+def test_a_passage_goes_on_past_one_changed_line():
+    ten = [10] * 7
+    assert common_blocks([1, 2, 3, 4, 5, 6, 7], [1, 2, 3, 40, 5, 6, 9], ten, 30) == [0, 1, 2, 4, 5]
+    assert common_blocks([1, 2, 3, 4, 5, 6, 7], [1, 2, 3, 40, 41, 6, 7], ten, 30) == [0, 1, 2]
+    assert common_blocks([1, 2, 3, 4, 5, 6, 7], [1, 20, 30, 4, 50, 60, 7], ten, 30) == []
+
+
+def test_every_repeated_passage_is_found(spark):
+    # Made-up pages of few distinct lines, so that passages repeat, move and overlap by chance.
+    pick = random.Random(5)
+    choices = ["", *(f"{word} " * 6 for word in "abcdefghijklmnopqrst")]
+    pages = [pick.choices(choices, k=pick.randrange(30)) for _ in range(150)]
+    table = spark.createDataFrame([(i, "\n".join(page)) for i, page in enumerate(pages)], "doc_id long, text string")
+    cut = {r["doc_id"]: set(r["cut_lines"]) for r in repeated_passages(table, 18).collect()}
+
+    earlier, passages, lines = set(), {}, set()
+    for i, page in enumerate(pages):
+        blocks = [(a, b) for a in range(len(page)) for b in range(a + 1, len(page) + 1)
+                  if page[a] and page[b - 1] and sum(map(bool, page[a:b])) >= 3]
+        repeated = {j for a, b in blocks if tuple(page[a:b]) in earlier for j in range(a, b)}
+        if repeated:
+            passages[i] = repeated
+        assert all(page[j] in lines for j in cut.get(i, ()) if page[j])
+        earlier |= {tuple(page[a:b]) for a, b in blocks}
+        lines |= set(page)
+    assert len(passages) > 20 and all(passages[i] <= cut.get(i, set()) for i in passages)
+
+
 def test_a_passage_leads_to_the_first_document_with_all_of_it(spark):
     a, b = sentence(18, 601), sentence(18, 602)
     texts = [a, b, f"{a}\n{b}", f"{sentence(9, 603)}\n{a}\n{b}", f"{a}\n{sentence(9, 604)}\n{b}"]
