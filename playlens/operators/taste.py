@@ -2,62 +2,76 @@
 
 Both jobs turn the play history into fixed-width feature vectors with
 DataFrame aggregations (one row per listener, or per artist) and fit a Spark
-ML model over them, so training is distributed like any other stage. The
-genre vocabulary that sets the vector width holds every known genre; where a
-caller asks for fewer, the others are pooled into one extra slot.
+ML model over them, so training is distributed like any other stage. Every
+known genre has a slot in the vectors; where a caller asks for fewer, the
+others are pooled into one extra slot. Genres stay in a table and slots in
+arrays, so plans do not grow with the number of genres.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-OTHER = "_other"
+from playlens.operators.numbering import numbered
+
 MAINSTREAM_POPULARITY = 60
 
 
-def genre_vocabulary(plays_with_genre: DataFrame, size: int | None = None, weight: str | None = None) -> list[str]:
-    """All known genres, most played first (ties: the smaller genre), or the first ``size``;
-    each row counts once, or ``weight`` plays. Only the names reach the Spark driver."""
+def genre_slots(plays_with_genre: DataFrame, size: int | None = None, weight: str | None = None) -> DataFrame:
+    """(genre, slot): all known genres, most played first (ties: the smaller genre), or the first ``size``.
+
+    Each row counts once, or ``weight`` plays.
+    """
     plays = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    top = (plays_with_genre.where(F.col("genre").isNotNull()).groupBy("genre").agg(plays.alias("count"))
-           .orderBy(F.col("count").desc(), F.col("genre")))
-    return [r["genre"] for r in (top if size is None else top.limit(size)).collect()]
+    counted = plays_with_genre.where(F.col("genre").isNotNull()).groupBy("genre").agg(plays.alias("count"))
+    slots = numbered(counted.orderBy(F.desc("count"), "genre"), "slot").select("genre", "slot")
+    return slots if size is None else slots.where(F.col("slot") < size)
+
+
+def with_slot(rows: DataFrame, slots: DataFrame, others: int) -> DataFrame:
+    """Rows with the ``slot`` of their genre: ``others`` when it has none of its own, NULL without a genre."""
+    return (rows.join(slots, "genre", "left")
+            .withColumn("slot", F.when(F.col("genre").isNotNull(), F.coalesce("slot", F.lit(others)))))
+
+
+def slot_counts(rows: DataFrame, others: int, weight: F.Column) -> DataFrame:
+    """(user_id, counts): each listener's plays per genre slot, the last one for ``others``."""
+    counts = rows.where(F.col("slot").isNotNull()).groupBy("user_id", "slot").agg(F.sum(weight).cast("double").alias("n"))
+    return (counts.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("slot", "n"))).alias("_m"))
+            .select("user_id", F.transform(F.sequence(F.lit(0), F.lit(others)),
+                                           lambda i: F.coalesce(F.col("_m")[i], F.lit(0.0))).alias("counts")))
 
 
-def _slot(genre: F.Column, vocab: list[str]) -> F.Column:
-    """The feature slot of a genre: its vocabulary name, ``_other`` when outside it."""
-    return F.when(genre.isin(vocab), genre).otherwise(F.lit(OTHER))
+def as_shares(counts: F.Column, total: F.Column) -> F.Column:
+    """Counts as shares of their total, all 0 when that is 0."""
+    return F.transform(counts, lambda n: F.when(total > 0, n / total).otherwise(F.lit(0.0)))
 
 
-def _slot_columns(vocab: list[str]) -> list[str]:
-    return [*vocab, OTHER]
+def total_of(counts: F.Column) -> F.Column:
+    return F.aggregate(counts, F.lit(0.0), lambda so_far, n: so_far + n)
 
 
-def listener_features(plays: DataFrame, genres: DataFrame, vocab: list[str]) -> DataFrame:
-    """One row per listener: ``plays``, the share of plays per genre slot (plays of
-    artists with no known genre left out of the shares), ``avg_popularity``,
+def listener_features(plays: DataFrame, genres: DataFrame, slots: DataFrame) -> DataFrame:
+    """One row per listener: ``plays``, ``shares`` of plays per genre slot (plays of
+    artists with no known genre left out), ``avg_popularity``,
     ``mainstream_share`` and ``explicit_share``."""
-    rows = plays.join(genres, "artist_id", "left")
+    others = slots.count()
+    rows = with_slot(plays.join(genres, "artist_id", "left"), slots, others)
     summary = rows.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("plays"),
         F.avg("track_popularity").alias("avg_popularity"),
         F.avg(F.when(F.col("track_popularity").isNotNull(),
                      (F.col("track_popularity") >= MAINSTREAM_POPULARITY).cast("double"))).alias("mainstream_share"),
         F.avg(F.col("track_explicit").cast("double")).alias("explicit_share"))
-    slot_cols = _slot_columns(vocab)
-    slots = (rows.where(F.col("genre").isNotNull())
-             .withColumn("_slot", _slot(F.col("genre"), vocab))
-             .groupBy("user_id").pivot("_slot", slot_cols).agg(F.count(F.lit(1))))
-    total = sum((F.coalesce(F.col(f"`{c}`"), F.lit(0)) for c in slot_cols), F.lit(0))
-    shares = slots.select("user_id", *[
-        F.coalesce(F.col(f"`{c}`") / total, F.lit(0.0)).alias(f"share_{i}") for i, c in enumerate(slot_cols)])
-    return summary.join(shares, "user_id", "left").na.fill(0.0, [f"share_{i}" for i in range(len(slot_cols))])
+    shares = (slot_counts(rows, others, F.lit(1)).withColumn("total", total_of(F.col("counts")))
+              .select("user_id", as_shares(F.col("counts"), F.col("total")).alias("shares")))
+    return (summary.join(shares, "user_id", "left")
+            .withColumn("shares", F.coalesce("shares", F.array_repeat(F.lit(0.0), others + 1))))
 
 
 def listener_taste_clusters(plays: DataFrame, genres: DataFrame, k: int = 4, vocabulary: int | None = None,
@@ -70,16 +84,10 @@ def listener_taste_clusters(plays: DataFrame, genres: DataFrame, k: int = 4, voc
     smaller genre), NULL when none of the listener's artists has a known genre.
     """
     rows = plays.join(genres, "artist_id", "left")
-    vocab = genre_vocabulary(rows, vocabulary)
-    feats = listener_features(plays, genres, vocab)
-    n_slots = len(vocab) + 1
-    assembler = VectorAssembler(
-        inputCols=[f"share_{i}" for i in range(n_slots)] + ["_pop", "_main", "_explicit"],
-        outputCol="features")
-    prepared = assembler.transform(feats.select(
-        "*", (F.coalesce(F.col("avg_popularity"), F.lit(0.0)) / 100.0).alias("_pop"),
-        F.coalesce(F.col("mainstream_share"), F.lit(0.0)).alias("_main"),
-        F.coalesce(F.col("explicit_share"), F.lit(0.0)).alias("_explicit"))).checkpoint()
+    feats = listener_features(plays, genres, genre_slots(rows, vocabulary))
+    mix = F.array(F.coalesce("avg_popularity", F.lit(0.0)) / 100.0, F.coalesce("mainstream_share", F.lit(0.0)),
+                  F.coalesce("explicit_share", F.lit(0.0)))
+    prepared = feats.withColumn("features", array_to_vector(F.concat("shares", mix))).checkpoint()
     # The block solver fails when there are fewer different listeners than groups.
     model = KMeans(k=k, seed=seed, solver="row", featuresCol="features", predictionCol="cluster").fit(prepared)
     clustered = model.transform(prepared)
@@ -102,86 +110,59 @@ def play_edges(plays: DataFrame) -> DataFrame:
         F.count("track_explicit").alias("_expl_n")))
 
 
-def artist_features(edges: DataFrame, genres: DataFrame, vocab: list[str]) -> DataFrame:
-    """One row per played artist: its listeners' genre mix and its plays' popularity.
+def artist_features(edges: DataFrame, genres: DataFrame, slots: DataFrame) -> DataFrame:
+    """(artist_id, plays, features) per played artist: its listeners' genre mix and its plays' popularity.
 
-    ``colisten_{i}`` is the share, over the artist's plays, of genre slot ``i``
-    among the other plays of the same listener: for a play of artist a by
+    The mix is the share, over the artist's plays, of each genre slot among the other plays of the same listener: for a play of artist a by
     listener u, u's plays per known genre with a's own plays taken out. The
     artist's own genre therefore never leaks into its features. The other
     features (average track popularity, explicit share, play volume) come from
     the plays too, so artists with and without a known genre are described
     alike. Rows per stage stay at one per (listener, artist) edge.
     """
-    slot_cols = _slot_columns(vocab)
-    n_slots = len(slot_cols)
-    labelled = edges.join(genres, "artist_id", "left").withColumn(
-        "_idx", F.when(F.col("genre").isNotNull(),
-                       F.coalesce(F.array_position(F.lit(vocab).cast(T.ArrayType(T.StringType())), F.col("genre"))
-                                  - 1, F.lit(n_slots - 1))))
-    counts = labelled.where(F.col("_idx").isNotNull()).groupBy("user_id", "_idx").agg(F.sum("weight").alias("_n"))
-    listener_vec = counts.groupBy("user_id").agg(F.map_from_entries(
-        F.collect_list(F.struct(F.col("_idx").cast("int"), F.col("_n").cast("double")))).alias("_m"))
-    # Dense per-listener counts, then each edge subtracts its own artist's plays.
-    listener_vec = listener_vec.select("user_id", F.transform(
-        F.sequence(F.lit(0), F.lit(n_slots - 1)), lambda i: F.coalesce(F.col("_m")[i], F.lit(0.0))).alias("_c"))
-    own = F.col("_idx")
-    per_edge = labelled.join(listener_vec, "user_id").select(
+    others = slots.count()
+    labelled = with_slot(edges.join(genres, "artist_id", "left"), slots, others)
+    own = F.col("slot")
+    # Each edge takes its own artist's plays out of the listener's counts.
+    per_edge = labelled.join(slot_counts(labelled, others, F.col("weight")), "user_id").select(
         "artist_id", "weight", F.transform(
-            "_c", lambda x, i: x - F.when(own.isNotNull() & (i == own), F.col("weight")).otherwise(F.lit(0))
-        ).alias("_rest"))
-    per_edge = per_edge.select("artist_id", "weight", F.aggregate("_rest", F.lit(0.0), lambda a, x: a + x)
-                               .alias("_rest_total"), "_rest")
-    weighted = per_edge.select("artist_id", "weight", *[
-        F.when(F.col("_rest_total") > 0, F.col("weight") * F.col("_rest")[i] / F.col("_rest_total"))
-        .otherwise(F.lit(0.0)).alias(f"_s{i}") for i in range(n_slots)])
-    mix = weighted.groupBy("artist_id").agg(
-        F.sum("weight").alias("plays"), *[F.sum(f"_s{i}").alias(f"_s{i}") for i in range(n_slots)])
-    features = mix.select("artist_id", "plays", *[
-        (F.col(f"_s{i}") / F.col("plays")).alias(f"colisten_{i}") for i in range(n_slots)])
+            "counts", lambda n, i: n - F.when(i == own, F.col("weight")).otherwise(F.lit(0))).alias("rest"))
+    shares = per_edge.withColumn("total", total_of(F.col("rest"))).select(
+        "artist_id", "weight", array_to_vector(as_shares(F.col("rest"), F.col("total"))).alias("shares"))
+    mix = shares.groupBy("artist_id").agg(
+        F.sum("weight").alias("plays"), Summarizer.mean(F.col("shares"), F.col("weight").cast("double")).alias("mix"))
     own_plays = edges.groupBy("artist_id").agg(
         (F.sum("_pop_sum") / F.sum("_pop_n")).alias("_avg_pop"), (F.sum("_expl_sum") / F.sum("_expl_n")).alias("_expl"))
-    return features.join(own_plays, "artist_id", "left").select(
-        "*",
-        (F.coalesce(F.col("_avg_pop"), F.lit(0.0)) / 100.0).alias("_pop"),
-        F.coalesce(F.col("_expl"), F.lit(0.0)).alias("_explicit"),
-        (F.log1p(F.col("plays").cast("double")) / 10.0).alias("_plays"))
-
-
-def _assembler(n_slots: int) -> VectorAssembler:
-    return VectorAssembler(inputCols=[f"colisten_{i}" for i in range(n_slots)]
-                           + ["_pop", "_explicit", "_plays"], outputCol="features")
-
+    traits = F.array(F.coalesce("_avg_pop", F.lit(0.0)) / 100.0, F.coalesce("_expl", F.lit(0.0)),
+                     F.log1p(F.col("plays").cast("double")) / 10.0)
+    return mix.join(own_plays, "artist_id", "left").select(
+        "artist_id", "plays", array_to_vector(F.concat(vector_to_array("mix"), traits)).alias("features"))
 
-def _genre_index(vocab: list[str]) -> F.Column:
-    """The class of a genre: its place in the vocabulary, NULL when outside it."""
-    pos = F.array_position(F.lit(vocab).cast(T.ArrayType(T.StringType())), F.col("genre"))
-    return F.when(pos > 0, pos - 1).cast("double")
 
-
-def fit_genre_model(train: DataFrame, vocab: list[str], reg: float = 0.01, iterations: int = 100,
+def fit_genre_model(train: DataFrame, reg: float = 0.01, iterations: int = 100,
                     tol: float = 1e-6):
-    """Multinomial logistic regression from artist features to the vocabulary genre.
+    """Multinomial logistic regression from artist features to the slot of the genre.
     Each solver iteration is one distributed pass over the training artists."""
     lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
                             regParam=reg, maxIter=iterations, tol=tol)
     return lr.fit(train)
 
 
-def _predict(model, df: DataFrame, vocab: list[str]) -> DataFrame:
-    probs = vector_to_array(F.col("probability"))
-    out = model.transform(df)
-    return out.select("*", F.lit(vocab).cast(T.ArrayType(T.StringType()))[F.col("prediction").cast("int")]
-                      .alias("predicted_genre"), F.array_max(probs).alias("confidence"))
+def _predict(model, artists: DataFrame, slots: DataFrame) -> DataFrame:
+    named = slots.select(F.col("slot").cast("double").alias("prediction"), F.col("genre").alias("predicted_genre"))
+    return (model.transform(artists).withColumn("confidence", F.array_max(vector_to_array("probability")))
+            .join(named, "prediction", "left"))
+
 
+def _training_frame(plays: DataFrame, genres: DataFrame, vocabulary: int | None) -> tuple[DataFrame, DataFrame]:
+    """Artist features with their class (``label``, NULL for genres without a slot), and the genre slots.
 
-def _training_frame(plays: DataFrame, genres: DataFrame, vocabulary: int | None):
-    """Artist features with their class; the play edges are checkpointed so the
-    play history is read and deduplicated once."""
+    The play edges are checkpointed so the play history is read and deduplicated once.
+    """
     edges = play_edges(plays).checkpoint()
-    vocab = genre_vocabulary(edges.join(genres, "artist_id"), vocabulary, weight="weight")
-    feats = _assembler(len(vocab) + 1).transform(artist_features(edges, genres, vocab))
-    return feats.join(genres, "artist_id", "left").withColumn("label", _genre_index(vocab)), vocab
+    slots = genre_slots(edges.join(genres, "artist_id"), vocabulary, weight="weight")
+    known = genres.join(slots, "genre", "left").select("artist_id", "genre", F.col("slot").cast("double").alias("label"))
+    return artist_features(edges, genres, slots).join(known, "artist_id", "left"), slots
 
 
 def genre_imputation(plays: DataFrame, genres: DataFrame, vocabulary: int | None = None) -> DataFrame:
@@ -191,12 +172,12 @@ def genre_imputation(plays: DataFrame, genres: DataFrame, vocabulary: int | None
     the ``vocabulary`` most played genres where that is given. Returns ``artist_id, plays, predicted_genre, confidence``
     (the predicted genre's probability).
     """
-    feats, vocab = _training_frame(plays, genres, vocabulary)
+    feats, slots = _training_frame(plays, genres, vocabulary)
     feats = feats.persist()
     try:
-        model = fit_genre_model(feats.where(F.col("label").isNotNull()), vocab)
+        model = fit_genre_model(feats.where(F.col("label").isNotNull()))
         unknown = feats.where(F.col("genre").isNull())
-        return _predict(model, unknown, vocab).select(
+        return _predict(model, unknown, slots).select(
             "artist_id", F.col("plays").cast("bigint").alias("plays"), "predicted_genre", "confidence").checkpoint()
     finally:
         feats.unpersist()
@@ -206,12 +187,12 @@ def held_out_accuracy(plays: DataFrame, genres: DataFrame, vocabulary: int | Non
                       test_share: float = 0.25, seed: int = 11) -> float:
     """Accuracy on known artists held out of training, split by a hash of the
     artist id so the split is the same on every run."""
-    feats, vocab = _training_frame(plays, genres, vocabulary)
+    feats, slots = _training_frame(plays, genres, vocabulary)
     known = feats.where(F.col("label").isNotNull()).withColumn(
         "_test", (F.abs(F.xxhash64("artist_id", F.lit(seed))) % 1000) < int(test_share * 1000)).persist()
     try:
-        model = fit_genre_model(known.where(~F.col("_test")), vocab)
-        scored = _predict(model, known.where(F.col("_test")), vocab)
+        model = fit_genre_model(known.where(~F.col("_test")))
+        scored = _predict(model, known.where(F.col("_test")), slots)
         row = scored.agg(F.avg((F.col("predicted_genre") == F.col("genre")).cast("double"))).first()
         return float(row[0]) if row[0] is not None else float("nan")
     finally:

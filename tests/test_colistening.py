@@ -142,10 +142,11 @@ def test_taste_clusters_separate_two_tastes(spark):
 def test_listener_features_shares(spark):
     records = _two_tastes(spark, listeners_per_group=2, artists_per_genre=3)
     plays = P.dedupe_plays(records)
-    feats = taste.listener_features(plays, colistening.known_primary_genres(records), ["metal"]).collect()
+    slots = spark.createDataFrame([("metal", 0)], "genre string, slot int")
+    feats = taste.listener_features(plays, colistening.known_primary_genres(records), slots).collect()
+    assert len(feats) == 4
     for r in feats:
-        assert abs(r.share_0 + r.share_1 - 1.0) < 1e-12
-        assert r.share_0 == (1.0 if r.user_id // 1000 == 1 else 0.0)
+        assert r.shares == ([1.0, 0.0] if r.user_id // 1000 == 1 else [0.0, 1.0])
 
 
 def test_genre_imputation_held_out(spark):

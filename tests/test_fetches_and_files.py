@@ -77,7 +77,9 @@ def test_quarantined_lines_and_null_keys_change_no_type(spark):
 
 def test_every_known_genre_is_learned(spark):
     genres = spark.createDataFrame([(f"a{i}", f"genre{i % 40:02}") for i in range(80)], "artist_id string, genre string")
-    assert len(taste.genre_vocabulary(genres)) == 40
+    slots = {r.genre: r.slot for r in taste.genre_slots(genres).collect()}
+    assert slots == {f"genre{i:02}": i for i in range(40)}
+    assert taste.genre_slots(genres, 5).count() == 5
 
 
 def test_reach_estimates_stay_near_the_exact_count(spark):
