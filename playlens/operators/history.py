@@ -1,8 +1,8 @@
 """The play history: one row per play, upserted from each day's deliveries.
 
 A play is (listener, play instant, track). Each merge folds a batch of
-delivered rows (one day or many, in any order) into the history with a
-single full outer join on the play key:
+delivered rows (one day or many, in any order) into the days of the history
+that they were played on, with one full outer join on the play key:
 
 * a new play is inserted;
 * a known play gains the batch's delivery days; ``first_run_date``,
@@ -12,23 +12,28 @@ single full outer join on the play key:
 Each play keeps its set of delivery days (one date per day it was
 re-delivered, so it stays small), which makes a merge idempotent: merging a
 day again, or days out of order, gives the same table as merging each day
-once in order.
+once in order. Days without new deliveries are neither read nor written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playlens.functions import columns as C
 from playlens.schemas import PLAYS
+from playlens.session import stored
+from playlens.sources.versions import VersionedTable
 
 KEY = ["user_id", "_instant", "track_id"]
 DESCRIPTIVE = ["played_at", "track_name", "artist_id", "lead_artist_name", "album_id",
                "track_popularity", "track_duration_ms"]
-HISTORY_COLUMNS = ["user_id", "played_at", "track_id", "track_name", "artist_id", "lead_artist_name",
-                   "album_id", "track_popularity", "track_duration_ms", "first_run_date", "last_run_date",
-                   "deliveries"]
+# A play as it is stored; ``day`` is the UTC day it was played on.
+STORED_PLAY = """user_id long, _instant timestamp, track_id string,
+    _first struct<first_run_date: date, played_at: string, track_name: string, artist_id: string, lead_artist_name: string,
+                  album_id: string, track_popularity: long, track_duration_ms: long>,
+    delivery_days array<date>, day date"""
 
 
 def deliveries(records: DataFrame) -> DataFrame:
@@ -45,44 +50,39 @@ def deliveries(records: DataFrame) -> DataFrame:
     first = F.struct(F.col("run_date").alias("first_run_date"), *[F.col(c) for c in DESCRIPTIVE])
     return plays.groupBy(*KEY).agg(
         F.min(first).alias("_first"),
-        F.array_sort(F.collect_set("run_date")).alias("delivery_days"))
+        F.array_sort(F.collect_set("run_date")).alias("delivery_days")).withColumn(
+        "day", F.date_from_unix_date(F.floor(F.unix_seconds("_instant") / 86400).cast("int")))
 
 
-def _finish(df: DataFrame) -> DataFrame:
-    days = F.col("delivery_days")
-    return df.select(
-        *KEY, "_first", days.alias("delivery_days"),
-        F.array_max(days).alias("last_run_date"),
-        F.array_size(days).cast("long").alias("deliveries"))
-
-
-def merge_plays(history: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of raw records into ``history`` (None for an empty history).
-
-    ``history`` has the layout this function returns: the play key, the
-    earliest delivery as ``_first``, and ``delivery_days``.
-    """
-    incoming = deliveries(batch)
-    if history is None:
-        return _finish(incoming)
-    h = history.select(*KEY, "_first", "delivery_days")
-    i = incoming.select(*KEY, F.col("_first").alias("_ifirst"), F.col("delivery_days").alias("_idays"))
-    joined = h.join(i, KEY, "full_outer")
+def merge_plays(history: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Upsert ``incoming`` plays into ``history``; both have the columns that ``deliveries`` returns."""
+    known = history.select(*KEY, "day", "_first", "delivery_days")
+    new = incoming.select(*KEY, "day", F.col("_first").alias("_new_first"), F.col("delivery_days").alias("_new_days"))
     empty = F.array().cast("array<date>")
-    merged = joined.select(
-        *KEY,
-        F.when(F.col("_first").isNull(), F.col("_ifirst"))
-         .when(F.col("_ifirst").isNull(), F.col("_first"))
-         .otherwise(F.least("_first", "_ifirst")).alias("_first"),
-        F.array_sort(F.array_union(F.coalesce("delivery_days", empty), F.coalesce("_idays", empty)))
-         .alias("delivery_days"))
-    return _finish(merged)
-
-
-def history_rows(history: DataFrame) -> DataFrame:
-    """The history in its published columns."""
-    first = F.col("_first")
-    return history.select(
-        "user_id", first["played_at"].alias("played_at"), "track_id",
-        *[first[c].alias(c) for c in DESCRIPTIVE if c != "played_at"],
-        first["first_run_date"].alias("first_run_date"), "last_run_date", "deliveries")
+    return known.join(new, [*KEY, "day"], "full_outer").select(
+        *KEY, F.least("_first", "_new_first").alias("_first"),
+        F.array_sort(F.array_union(F.coalesce("delivery_days", empty), F.coalesce("_new_days", empty))).alias("delivery_days"),
+        "day")
+
+
+class PlayHistory:
+    """The history stored under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.table = VersionedTable(spark, root, schema=StructType.fromDDL(STORED_PLAY), keys=("day",))
+
+    def merge(self, batch: DataFrame) -> None:
+        """Fold a batch of raw records into the days that its plays fall on."""
+        incoming = stored(deliveries(batch), "deliveries")
+        days = [row["day"] for row in incoming.select("day").distinct().collect()]
+        if days:
+            self.table.replace_partitions(merge_plays(self.table.read().where(F.col("day").isin(days)), incoming))
+
+    def read(self) -> DataFrame:
+        """One row per play: its first delivery, and when and how often it was delivered."""
+        first = F.col("_first")
+        return self.table.read().select(
+            "user_id", first["played_at"].alias("played_at"), "track_id",
+            *[first[c].alias(c) for c in DESCRIPTIVE if c != "played_at"],
+            first["first_run_date"].alias("first_run_date"), F.array_max("delivery_days").alias("last_run_date"),
+            F.array_size("delivery_days").cast("long").alias("deliveries"))

@@ -264,17 +264,12 @@ def fetch_saturation_report(spark, tables_dir):
 
 def play_history_merge(spark, tables_dir):
     """Upsert the history's plays, then the newly landed plays, into a play-history
-    table, merging the landed plays a second time to show the merge is idempotent.
-    Each version is written to the checkpoint location before the next merge."""
-    root = scratch_path(spark, "play-history")
-    landed_rows = load_lines(read_landed_lines(spark, tables_dir)).select(*RAW_COLUMNS)
-    table = None
-    for version, batch in enumerate((_records(spark, tables_dir), landed_rows, landed_rows)):
-        merged = H.merge_plays(table, batch)
-        path = f"{root}/v{version}"
-        merged.write.mode("overwrite").parquet(path)
-        table = spark.read.parquet(path)
-    return H.history_rows(table)
+    table, merging the landed plays a second time to show the merge is idempotent."""
+    history = H.PlayHistory(spark, scratch_path(spark, "play-history"))
+    landed_rows = stored(load_lines(read_landed_lines(spark, tables_dir)).select(*RAW_COLUMNS), "landed-plays")
+    for batch in (_records(spark, tables_dir), landed_rows, landed_rows):
+        history.merge(batch)
+    return history.read()
 
 
 def song_play_counts(spark, tables_dir):
