@@ -29,6 +29,9 @@ from playlens.sources.versions import VersionedTable
 KEY = ["user_id", "_instant", "track_id"]
 DESCRIPTIVE = ["played_at", "track_name", "artist_id", "lead_artist_name", "album_id",
                "track_popularity", "track_duration_ms"]
+# What a merge reads of the raw records.
+DELIVERED = ["source", "run_date", "user_id", "track_id", *DESCRIPTIVE]
+
 # A play as it is stored; ``day`` is the UTC day it was played on.
 STORED_PLAY = """user_id long, _instant timestamp, track_id string,
     _first struct<first_run_date: date, played_at: string, track_name: string, artist_id: string, lead_artist_name: string,

@@ -266,7 +266,7 @@ def play_history_merge(spark, tables_dir):
     """Upsert the history's plays, then the newly landed plays, into a play-history
     table, merging the landed plays a second time to show the merge is idempotent."""
     history = H.PlayHistory(spark, scratch_path(spark, "play-history"))
-    landed_rows = stored(load_lines(read_landed_lines(spark, tables_dir)).select(*RAW_COLUMNS), "landed-plays")
+    landed_rows = stored(load_lines(read_landed_lines(spark, tables_dir)).select(*H.DELIVERED), "landed-plays")
     for batch in (_records(spark, tables_dir), landed_rows, landed_rows):
         history.merge(batch)
     return history.read()
