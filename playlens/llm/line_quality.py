@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from playlens.llm.texts import map_rows, packed, stored, words_of
+from playlens.llm.texts import let, map_rows, packed, stored, words_of
 
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 5
 
 MEASURES = """doc_id long, content long, host string, n_words long, word_chars long, n_symbols long,
-    n_dup_lines long, n_repeat_words long, line_hashes array<long>, line_words array<int>"""
+    n_dup_lines long, n_repeat_words long, lines array<struct<line: long, words: int, places: array<int>>>"""
 
 
 def repeated_words(words: list[bytes], width: int = WINDOW_WORDS) -> int:
@@ -36,23 +36,24 @@ def repeated_words(words: list[bytes], width: int = WINDOW_WORDS) -> int:
 
 
 def measure(doc_id, content, host, text):
-    """Counts of one document, with a hash and word count for each of its lines.
+    """Counts of one document, with hash, word count and places of each different line.
 
-    Lines are compared in lower case with white space evened out; a line
-    without words has hash 0.
+    Lines are compared in lower case with white space evened out; those
+    without words are left out.
     """
     text = text or ""
     words, lines = words_of(text), text.split("\n")
     seen: set[str] = set()
-    repeated, hashes, lengths = 0, [], []
-    for line in lines:
+    repeated, places = 0, {}
+    for place, line in enumerate(lines):
         in_line = words_of(line.lower())
         repeated += bool(in_line) and line in seen
         seen.add(line)
-        hashes.append(xxh64_intdigest(b" ".join(in_line)) - 2**63 if in_line else 0)
-        lengths.append(len(in_line))
+        if in_line:
+            places.setdefault((xxh64_intdigest(b" ".join(in_line)) - 2**63, len(in_line)), []).append(place)
     yield (doc_id, content, host, len(words), len(text) - sum(map(text.count, " \t\n\v\f\r")),
-           sum(map(text.count, SYMBOLS)), repeated, repeated_words(words), hashes, lengths)
+           sum(map(text.count, SYMBOLS)), repeated, repeated_words(words),
+           [{"line": line, "words": length, "places": at} for (line, length), at in places.items()])
 
 
 def judge_documents(docs: DataFrame, min_words: int = 10, max_repeated_percent: int = 20,
@@ -74,8 +75,7 @@ def judge_documents(docs: DataFrame, min_words: int = 10, max_repeated_percent:
     measured = stored(map_rows(
         docs.select("doc_id", F.xxhash64("text"), "source", "text"), measure, MEASURES,
     ).withColumn("host", F.struct("host")), "line-quality")
-    lines = measured.select("doc_id", "content", "host",
-                            F.explode(F.array_distinct("line_hashes")).alias("line")).where("line != 0")
+    lines = measured.select("doc_id", "content", "host", F.inline("lines"))
     hosts = measured.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("host_documents"))
     boilerplate = (lines.select("host", "line", "content").distinct()
                    .groupBy("host", "line").agg(F.count("*").alias("documents"))
@@ -84,15 +84,14 @@ def judge_documents(docs: DataFrame, min_words: int = 10, max_repeated_percent:
                    .select("host", "line"))
     row = F.struct("doc_id", "content")
     found = (lines.join(boilerplate, ["host", "line"])
-             .groupBy(row.alias("row")).agg(F.collect_set("line").alias("boilerplate")))
-    cut = F.filter(F.sequence(F.lit(0), F.size("line_hashes") - 1),
-                   lambda i: F.array_contains("boilerplate", F.get("line_hashes", i)))
-    cut_words = F.aggregate("cut_lines", F.lit(0).cast("long"), lambda n, i: n + F.get("line_words", i))
+             .groupBy(row.alias("row")).agg(F.collect_set(F.struct("words", "places")).alias("boilerplate")))
+    cut = F.array_sort(F.flatten("boilerplate.places"))
+    cut_words = F.aggregate("boilerplate", F.lit(0).cast("long"), lambda n, line: n + line["words"] * F.size(line["places"]))
     failed = ((F.col("n_words") < min_words)
               | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words")))
     return (measured.withColumn("row", row).join(found, "row", "left")
             .withColumn("cut_lines", F.coalesce(cut, F.array().cast("array<int>")))
-            .withColumn("words_left", F.col("n_words") - cut_words)
+            .withColumn("words_left", F.col("n_words") - F.coalesce(cut_words, F.lit(0)))
             .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("words_left") >= min_words)
                         & (F.col("words_left") >= min_left * F.col("n_words")))
@@ -101,8 +100,14 @@ def judge_documents(docs: DataFrame, min_words: int = 10, max_repeated_percent:
 
 
 def without_lines(text, cut_lines):
-    """The text without the lines at the given positions."""
-    return F.array_join(F.filter(F.split(text, "\n", -1), lambda line, i: ~F.array_contains(cut_lines, i)), "\n")
+    """The text without the lines at the given positions, which rise."""
+    def stretch(lines, cut):
+        """The lines between a cut line and the one before it."""
+        begin = F.coalesce(F.get(cut_lines, cut - 1) + 1, F.lit(0))
+        return F.slice(lines, begin + 1, F.coalesce(F.get(cut_lines, cut), F.size(lines)) - begin)
+
+    return let(F.split(text, "\n", -1), lambda lines: F.array_join(F.flatten(
+        F.transform(F.sequence(F.lit(0), F.size(cut_lines)), lambda cut: stretch(lines, cut))), "\n"))
 
 
 def cut_from(doc, cut_lines):

@@ -113,7 +113,7 @@ def count_copies(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget:
               .join(plan, ["key", "size"])
               .select("key", "size", "shard", "whole", (F.col("chosen") - F.col("earlier")).alias("quota")))
     rank = F.row_number().over(Window.partitionBy("key", "size", "shard").orderBy("order", "row"))
-    return (sized.withColumn("rank", rank).join(quotas, ["key", "size", "shard"]).join(F.broadcast(targets), "key")
+    return (sized.withColumn("rank", rank).join(quotas, ["key", "size", "shard"]).join(targets, "key")
             .select("row", "row.doc_id", "size", "source_size", "target",
                     (F.col("whole") + (F.col("rank") <= F.col("quota")).cast("long")).alias("copies")))
 
