@@ -35,6 +35,32 @@ def test_each_speaker_is_the_assistant_once(spark):
     assert rotate_speakers(turns.limit(0)).count() == 0
 
 
+def plain_rendering(turns: list[tuple], speaker: str) -> tuple[str, list[tuple[int, int]]]:
+    text, mask = "", []
+    for _, role, said in sorted(turns):
+        name = re.sub(r"[^\w.-]", "_", role)
+        text += "<|im_start|>" + {"system": "system", speaker: "assistant"}.get(role, f"user name={name}") + "\n"
+        start, text = len(text), text + said + "<|im_end|>"
+        mask += [(start, len(text))] if role == speaker else []
+        text += "\n"
+    return text, mask
+
+
+def test_renderings_equal_plain_ones(spark):
+    # Invented chat turns.
+    pick = random.Random(3)
+    turns = [(pick.randint(1, 60), pick.randint(0, 9), pick.choice(["system", "Ann", "Bob B", "Zoé", "a|b"]),
+              "".join(pick.choices("ab é\n𝄞", k=pick.randint(0, 12)))) for _ in range(400)]
+    dialogues: dict[int, set[tuple]] = {}
+    for conversation, *turn in turns + turns[:50]:
+        dialogues.setdefault(conversation, set()).add(tuple(turn))
+    want = {(i, speaker): plain_rendering(list(said), speaker) for i, said in dialogues.items()
+            for speaker in {role for _, role, _ in said} - {"system"}}
+    rows = rotate_speakers(spark.createDataFrame(turns + turns[:50], "conv_id long, turn int, role string, text string")).collect()
+    assert len(rows) == len(want)
+    assert {(r["conv_id"], r["speaker"]): (r["text"], [tuple(m) for m in r["mask"]]) for r in rows} == want
+
+
 def test_parts_join_to_the_whole_rendering(spark):
     turns = spark.createDataFrame(TURNS, "conv_id long, turn int, role string, text string")
     whole = {(r["conv_id"], r["speaker"]): r for r in rotate_speakers(turns, turns_per_part=1000).collect()}

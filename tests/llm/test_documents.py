@@ -9,11 +9,13 @@ import re
 import time
 
 import pytest
+import regex
 import xxhash
 
 from playlens.llm import queries
 from playlens.llm.decontamination import find_leaks, without_leaks
-from playlens.llm.licences import find_licences, known_licences
+from playlens.llm.language_model import score_documents
+from playlens.llm.licences import EQUIVALENT, find_licences, known_licences
 from playlens.llm.line_dedup import common_blocks, patience_matches, repeated_passages, without_repeated_passages
 from playlens.llm.line_quality import judge_documents, keep_good_documents
 from playlens.llm.mixing import count_copies, fit_budget, knapsack, mix_sources
@@ -397,9 +399,57 @@ def test_common_licences_are_known_with_and_without_titles(spark):
     assert {r["doc_id"]: r["licence"] for r in find_licences(docs, known).collect()} == {i: name for i, (name, _) in enumerate(rows)}
 
 
+def plain_canonical(text: str) -> str:
+    lines = []
+    for line in text.lower().split("\n"):
+        bare = regex.sub(r"^[^\p{L}\p{N}]*", "", line)
+        marked = "(c)" in line[:len(line) - len(bare) + 2] or "©" in line[:len(line) - len(bare)]
+        if not (marked or regex.match(r"copyright\s*(\(c\)|©|[0-9<\[{])", bare) or regex.fullmatch(r"all rights reserved[^\p{L}\p{N}]*", bare)):
+            lines.append(line)
+    words = " ".join(regex.findall(r"[\p{L}\p{N}]+", "\n".join(lines)))
+    for variant, usual in EQUIVALENT:
+        words = words.replace(variant, usual)
+    return words
+
+
+def test_licences_equal_a_comparison_with_every_known_text(spark):
+    known = spark.createDataFrame([("A", "You may copy, share\nand organise this work."), ("B", "No warranty; use it."),
+                                   ("C", "© 2001 Nobody"), ("D", "You may copy it")], "licence string, text string")
+    pick = random.Random(11)
+    parts = ["You may copy, share", "you MAY copy share", "and organize this work", "And organise, this work!", "no warranty -- use it",
+             "No warranty; use it.", "Copyright 2020 Some One", "  (C) Some One", "-- © 1999", "All rights reserved.", "", "you may copy it", "文"]
+    texts = ["\n".join(pick.choices(parts, k=pick.randint(1, 4))) for _ in range(400)]
+    forms = {plain_canonical(r["text"]): r["licence"] for r in known.collect() if plain_canonical(r["text"])}
+    got = find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), known).collect()
+    assert len(got) == len(texts) and len({r["licence"] for r in got}) == 4
+    for r in got:
+        text = texts[r["doc_id"]]
+        assert r["licence"] == forms.get(plain_canonical(text))
+        assert r["notices"] == sorted({forms[line] for line in map(plain_canonical, text.split("\n")) if line in forms})
+
+
+def test_no_documents_give_no_rows(spark, no_docs):
+    for found in (judge_documents(no_docs), keep_good_documents(no_docs), find_personal_data(no_docs), secret_report(no_docs),
+                  find_licences(no_docs, known_licences(spark)), near_duplicates(no_docs), keep_one_of_each(no_docs), count_copies(no_docs),
+                  score_documents(no_docs, no_docs["doc_id"] % 10 == 0)):
+        assert found.count() == 0
+
+
+def test_texts_of_very_many_lines_lose_a_common_line(spark):
+    """Half a million lines, half of them a banner of the host."""
+    # Invented pages.
+    long = "\n".join(f"a{i} b{i} c{i} d{i}\nread our terms" for i in range(250_000))
+    rows = [(i, f"{sentence(30, i)}\nread our terms", "a") for i in range(30)] + [(99, long, "a")]
+    began = time.monotonic()
+    left = {r["doc_id"]: r["text"] for r in keep_good_documents(spark.createDataFrame(rows, COLUMNS)).collect()}
+    assert left == {i: text.replace("\nread our terms", "") for i, text, _ in rows}
+    assert time.monotonic() - began < 60
+
+
 def test_every_query_runs_on_odd_tables(spark, data_root):
     for name in ("benchmark_leaks", "repeated_document_passages", "document_quality", "document_secrets",
-                 "document_personal_data", "document_licences", "near_duplicate_documents", "source_mix", "speaker_dialogues"):
+                 "document_personal_data", "document_licences", "near_duplicate_documents", "source_mix", "speaker_dialogues",
+                 "document_likelihood"):
         assert getattr(queries, name)(spark, f"{data_root}/odd").count() > 0, name
 
 
