@@ -9,15 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playlens.functions import columns as C
 from playlens.operators.plays import with_play_time
+from playlens.sources.versions import VersionedTable
 
 PERIODS = ("week", "month", "year")
 # Distinct counts are within about 1 %, ranks within about 0.5 %.
 LG_BUCKETS = 14
 RANK_SIZE = 800
 
+STORED_SUMMARY = "plays bigint, tracks binary, listeners binary, popularity binary, play_date date"
+
 
 def daily_summaries(plays: DataFrame) -> DataFrame:
     """One row per UTC play date of deduplicated plays: their number and three sketches."""
@@ -27,14 +31,17 @@ def daily_summaries(plays: DataFrame) -> DataFrame:
         F.kll_sketch_agg_bigint("track_popularity", RANK_SIZE).alias("popularity"))
 
 
+def stored_summaries(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, schema=StructType.fromDDL(STORED_SUMMARY), keys=("play_date",))
+
+
 def store_summaries(summaries: DataFrame, path: str) -> None:
     """Store the summaries under ``path``, each in place of an earlier one of its date; others stay as they are."""
-    (summaries.repartition("play_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("play_date").parquet(path))
+    stored_summaries(summaries.sparkSession, path).replace_partitions(summaries)
 
 
 def read_summaries(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema("plays bigint, tracks binary, listeners binary, popularity binary, play_date date").parquet(path)
+    return stored_summaries(spark, path).read()
 
 
 def listening_rollups(summaries: DataFrame) -> DataFrame:

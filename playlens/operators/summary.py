@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
 from playlens.operators.views import daily_listening
+from playlens.schemas import PROCESSED_SCHEMA
+from playlens.sources.versions import VersionedTable
 
 # What the summary is computed from.
 MEASURED = ["track_name", "artist_name", "track_popularity", "track_duration_ms", "is_explicit",
@@ -19,25 +21,24 @@ MEASURED = ["track_name", "artist_name", "track_popularity", "track_duration_ms"
 
 
 class DailySummary:
-    """The summary under ``root``; ``take_in`` updates it and ``read`` returns it."""
+    """The summary under ``root``; ``take_in`` updates it and ``read`` returns it.
 
-    def __init__(self, root: str):
-        self.rows_path, self.summary_path = f"{root}/rows", f"{root}/summary"
+    Both tables change by whole versions, so readers find the summary as it was until a delivery is taken in.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        columns = StructType([PROCESSED_SCHEMA[name] for name in MEASURED]).add("delivery", "string").add(PROCESSED_SCHEMA["dt"])
+        self.rows = VersionedTable(spark, f"{root}/rows", schema=columns, keys=("delivery", "dt"))
+        self.summary = VersionedTable(spark, f"{root}/summary", schema=daily_listening(self.rows.read()).schema, keys=("dt",))
 
     def take_in(self, enriched: DataFrame, delivery: str) -> None:
         """Store the rows of one delivery and recompute the days they fall on."""
-        rows = enriched.select(*MEASURED, F.lit(delivery).alias("delivery"), "dt")
-        self._replace(rows, self.rows_path, "delivery", "dt")
-        kept = enriched.sparkSession.read.schema(T.StructType(rows.schema.fields)).parquet(self.rows_path)
-        days = [row[0] for row in kept.where(F.col("delivery") == delivery).select("dt").distinct().collect()]
-        touched = F.col("dt").isin([day for day in days if day]) | (F.col("dt").isNull() & F.lit(None in days))
-        self._replace(daily_listening(kept.where(touched)), self.summary_path, "dt")
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        rows = spark.read.parquet(self.summary_path)
-        return rows.select("dt", *[name for name in rows.columns if name != "dt"])
-
-    @staticmethod
-    def _replace(rows: DataFrame, path: str, *keys: str) -> None:
-        (rows.hint("rebalance", *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*keys).parquet(path))
+        self.rows.replace_partitions(enriched.select(*MEASURED, F.lit(delivery).alias("delivery"), "dt"))
+        kept = self.rows.read()
+        days = [day for day, in kept.where(F.col("delivery") == delivery).select("dt").distinct().collect()]
+        if days:
+            touched = F.col("dt").isin([day for day in days if day]) | (F.col("dt").isNull() & F.lit(None in days))
+            self.summary.replace_partitions(daily_listening(kept.where(touched)))
+
+    def read(self) -> DataFrame:
+        return self.summary.read()

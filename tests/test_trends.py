@@ -7,7 +7,6 @@ import math
 import random
 import statistics
 from datetime import date, timedelta
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -85,11 +84,12 @@ def test_a_late_play_changes_its_own_summary_only(spark, workdir):
     plays = [(1, "2024-01-01T10:00:00Z", "t", None), (1, "2024-01-02T10:00:00Z", None, None)]
     schema = "user_id long, played_at string, track_id string, track_popularity long"
     store_summaries(daily_summaries(spark.createDataFrame(plays, schema)), workdir)
-    files = lambda day: [(path.name, path.stat().st_mtime_ns) for path in Path(workdir, f"play_date=2024-01-0{day}").glob("*.parquet")]
+    files = lambda day: (read_summaries(spark, workdir).where(F.col("play_date") == f"2024-01-0{day}")
+                         .select("_metadata.file_path", "_metadata.file_modification_time").collect())
     first, second = files(1), files(2)
     late = [*plays[1:], (2, "2024-01-02T11:00:00Z", "u", 40)]
     store_summaries(daily_summaries(spark.createDataFrame(late, schema)), workdir)
-    assert files(1) == first and files(2) != second
+    assert first and files(1) == first and files(2) != second
     got = {row["period"]: row for row in listening_rollups(read_summaries(spark, workdir)).collect()}
     assert (got["week"]["plays"], got["week"]["tracks_estimate"], got["week"]["p50"]) == (3, 2, 40)
     assert {row["p50"] for row in listening_rollups(daily_summaries(spark.createDataFrame(plays, schema))).collect()} == {None}
