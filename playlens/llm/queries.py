@@ -45,7 +45,7 @@ def speaker_dialogues(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts and a digest of the strict spans, and all spans."""
     found = find_personal_data(read_table(spark, tables_dir, "documents"))
-    counts = [F.size(F.filter("strict", lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(f"n_{name}")
+    counts = [F.size(F.filter("strict", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{name}")
               for kind, name in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("strict")), 256).alias("base_sha256"),
                         listed(F.concat("strict", "added")).alias("spans"))

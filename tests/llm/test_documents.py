@@ -20,6 +20,7 @@ from playlens.llm.line_dedup import common_blocks, patience_matches, repeated_pa
 from playlens.llm.line_quality import judge_documents, keep_good_documents
 from playlens.llm.mixing import count_copies, fit_budget, knapsack, mix_sources
 from playlens.llm.personal_data import find_personal_data, loose_spans, vote
+from playlens.llm.queries import document_personal_data
 from playlens.llm.secrets import KINDS, secret_report
 from playlens.llm.simhash import keep_one_of_each, links_within, near_duplicates
 
@@ -340,6 +341,14 @@ def test_personal_data_equals_plain_matches_and_adds_agreed_ones(spark, docs):
     assert find_personal_data(docs).count() == docs.count()
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # All addresses and numbers here are made up for the test.
+    texts = ["1.2.3.4 or 5.6.7.8", "card 4111 1111 1111 1111", "a@b.de, c@d.de, +49 301 234567", None]
+    spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r["doc_id"]: (r["n_email"], r["n_ip"], r["n_card"], r["n_phone"]) for r in document_personal_data(spark, str(tmp_path)).collect()}
+    assert got == {0: (0, 2, 0, 0), 1: (0, 0, 1, 0), 2: (2, 0, 0, 1), 3: (0, 0, 0, 0)}
+
+
 def test_span_classifier_beats_plain_voting(spark):
     """Phone numbers after a word that no voter knows, and part numbers in the same formats after another."""
     # All numbers here are made up for the test.
