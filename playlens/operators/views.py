@@ -126,9 +126,12 @@ def track_genre_attachment(df: DataFrame) -> DataFrame:
     multiplies rows; adaptive execution broadcasts it when it is small and
     splits the hot artist's partition when it is not.
     """
-    genres = latest_artist_genres(df)
+    # Spark splits a partition only if both sides are shuffled for the join itself. By the plain
+    # id, it would join the lookup as its grouping left it.
+    artist = F.struct("artist_id")
+    genres = latest_artist_genres(df).select(artist.alias("_artist"), "_genres")
     is_track = F.col("source").isin(list(TRACK_FEEDS))
-    joined = df.join(genres, on="artist_id", how="left")
+    joined = df.join(genres, artist == F.col("_artist"), "left")
     new_genres = F.when(is_track, F.col("_genres")).otherwise(F.col("artist_genres"))
     return joined.withColumns({
         "artist_genres": new_genres,
