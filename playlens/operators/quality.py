@@ -17,11 +17,11 @@ QUALITY_COLUMNS = [
 def quality_report(records: DataFrame, as_of="2024-12-31") -> DataFrame:
     """Per feed, rows with each defect the views silently drop or NULL.
 
-    Identical rows are first collapsed with their multiplicity (one shuffle,
-    combined map-side), then every rule is a weighted count over the distinct
-    rows, so exact duplicates are counted without a second pass.
+    Each row is reduced to its defects and a SHA-256 digest of all its columns, so
+    that rows can be compared without moving their texts and lists. Identical rows are
+    collapsed with their multiplicity (one shuffle, combined map-side), then
+    every rule is a weighted count over the distinct rows.
     """
-    distinct = records.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     src = F.col("source")
     is_track = src.isin(list(TRACK_FEEDS))
     is_artist = src.isin(list(ARTIST_FEEDS))
@@ -30,19 +30,22 @@ def quality_report(records: DataFrame, as_of="2024-12-31") -> DataFrame:
     parsed = C.parsed_release_date("release_date")
     year = F.year(parsed)
     limit = C.year_of(as_of)
-
-    def weighted(cond):
-        return F.sum(F.when(cond, F.col("_n")).otherwise(F.lit(0))).cast("bigint")
-
+    defects = {
+        "missing_name": (is_track & F.col("track_name").isNull()) | (is_artist & F.col("artist_name").isNull()),
+        "bad_event_time": C.parse_instant(event_text).isNull(),
+        "missing_release_date": is_track & rel.isNull(),
+        "unparseable_release_date": is_track & rel.isNotNull() & parsed.isNull(),
+        "pre_1900_release": is_track & (year < C.MIN_RELEASE_YEAR),
+        "future_release": is_track & (year > limit),
+    }
+    # As JSON with its NULLs, a row has one text and differs from all others.
+    content = F.to_json(F.struct(*RAW_COLUMNS), {"ignoreNullFields": "false"})
+    distinct = (records.select("source", *[found.alias(name) for name, found in defects.items()],
+                               F.unhex(F.sha2(content, 256)).alias("_digest"))
+                .groupBy("source", *defects, "_digest").agg(F.count(F.lit(1)).alias("_n")))
     return distinct.groupBy("source").agg(
         F.sum("_n").cast("bigint").alias("total_rows"),
-        weighted((is_track & F.col("track_name").isNull()) | (is_artist & F.col("artist_name").isNull()))
-        .alias("missing_name"),
-        weighted(C.parse_instant(event_text).isNull()).alias("bad_event_time"),
-        weighted(is_track & rel.isNull()).alias("missing_release_date"),
-        weighted(is_track & rel.isNotNull() & parsed.isNull()).alias("unparseable_release_date"),
-        weighted(is_track & (year < C.MIN_RELEASE_YEAR)).alias("pre_1900_release"),
-        weighted(is_track & (year > limit)).alias("future_release"),
+        *[F.sum(F.when(F.col(name), F.col("_n")).otherwise(F.lit(0))).cast("bigint").alias(name) for name in defects],
         F.sum(F.col("_n") - 1).cast("bigint").alias("duplicate_rows"),
     ).select(*QUALITY_COLUMNS)
 

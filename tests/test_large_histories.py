@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import functions as F
 
 from playlens.operators.enrich import enrich
+from playlens.operators.quality import quality_report
 from playlens.operators.views import track_genre_attachment
 from playlens.schemas import PLAYS, RAW_SCHEMA, TOP_ARTISTS
 
@@ -45,3 +46,13 @@ def test_a_hot_artist_is_joined_by_several_tasks(spark):
     tasks = [row for row in tasks if row["artist_id"] == "hot"]
     assert sum(row["rows"] for row in tasks) == 8001 and {(row["primary_genre"], row["genre_count"]) for row in tasks} == {("pop", 2)}
     assert max(row["rows"] for row in tasks) < 4000
+
+
+def test_quality_counts_copies_without_moving_whole_records(spark):
+    rows = records(spark, 90, source=F.lit(PLAYS), user_id=F.col("id") % 30, track_name=F.when(F.col("id") % 2 == 0, "a"),
+                   album_name=F.when(F.col("id") % 2 == 1, "a"), played_at=F.lit("2024-01-01T10:00:00Z"), available_markets=F.array(F.lit("DE")))
+    report = quality_report(rows)
+    assert report.first().asDict() | {"source": PLAYS, "total_rows": 90, "missing_name": 45, "bad_event_time": 0,
+                                      "missing_release_date": 90, "duplicate_rows": 60} == report.first().asDict()
+    moved = [line for line in plan(report).splitlines() if "HashAggregate(keys=" in line or "SortAggregate(keys=" in line]
+    assert moved and not any("available_markets" in line or "track_name" in line for line in moved)
