@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playlens.functions import columns as C
 from playlens.operators.views import curated_tracks
 from playlens.schemas import TOP_ARTISTS, TOP_TRACKS
+from playlens.session import stored
 
 PATTERN_COLUMNS = [
     "dt", "track_name", "artist_name", "track_popularity", "track_duration_minutes",
@@ -25,10 +26,11 @@ def latest_snapshot_rows(df: DataFrame, source: str) -> DataFrame:
     """Each listener's rows of one feed from its newest snapshot, exact copies once.
 
     The newest snapshot per listener is a small aggregate joined back, so no
-    task has to hold all of one listener's history.
+    task has to hold all of one listener's history. It is stored, so that Spark knows how
+    small it is and need not shuffle the whole history to join it.
     """
     rows = df.where(F.col("source") == source)
-    newest = rows.groupBy("user_id").agg(F.max("snapshot_ts").alias("snapshot_ts"))
+    newest = stored(rows.groupBy("user_id").agg(F.max("snapshot_ts").alias("snapshot_ts")), "newest-snapshots")
     return rows.join(newest, on=["user_id", "snapshot_ts"], how="left_semi").dropDuplicates()
 
 

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import functions as F
 
 from playlens.operators.enrich import enrich
+from playlens.operators.extracts import latest_snapshot_rows
 from playlens.operators.quality import quality_report
 from playlens.operators.views import track_genre_attachment
 from playlens.schemas import PLAYS, RAW_SCHEMA, TOP_ARTISTS
@@ -56,3 +57,12 @@ def test_quality_counts_copies_without_moving_whole_records(spark):
                                       "missing_release_date": 90, "duplicate_rows": 60} == report.first().asDict()
     moved = [line for line in plan(report).splitlines() if "HashAggregate(keys=" in line or "SortAggregate(keys=" in line]
     assert moved and not any("available_markets" in line or "track_name" in line for line in moved)
+
+
+def test_newest_snapshots_are_found_without_moving_the_history(spark):
+    rows = enrich(records(spark, 100, source=F.lit(TOP_ARTISTS), user_id=F.col("id") % 5, artist_id=F.lit("a"),
+                          snapshot_ts=F.concat(F.lit("2024-01-0"), (F.col("id") % 10).cast("string"), F.lit("T07:00:00Z"))))
+    rows = spark.createDataFrame(rows.rdd, rows.schema)  # of unknown size
+    newest = latest_snapshot_rows(rows, TOP_ARTISTS)
+    assert "BroadcastHashJoin" in plan(newest)
+    assert sorted((row["user_id"], row["snapshot_ts"][9]) for row in newest.collect()) == [(i, str(i + 5)) for i in range(5)]
