@@ -34,14 +34,17 @@ def first_deliveries(days: int):
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(batches)
+        # Plain loops: a key has few rows, for which pandas would take far longer than for the work itself.
         seen = set(state.get[0]) if state.exists else set()
-        rows = rows[~rows["play"].isin(seen)]
-        state.update((sorted(seen | set(rows["play"])),))
+        rows = [row for batch in batches for row in zip(batch["play"], batch["run_date"], batch["record"]) if row[0] not in seen]
+        first: dict[str, str] = {}
+        for play, day, _ in rows:
+            first[play] = min(day, first.get(play, day))
+        state.update((sorted(seen | first.keys()),))
         # A day more than the last delivery, as the watermark stands a day behind the newest fetch.
         forget = pd.Timestamp(key[1]) + timedelta(days=days + 1)
         state.setTimeoutTimestamp(int(forget.timestamp() * 1000))
-        yield rows.loc[rows["run_date"] == rows.groupby("play")["run_date"].transform("min"), ["record"]]
+        yield pd.DataFrame({"record": [record for play, day, record in rows if day == first[play]]}, dtype=object)
 
     return step
 

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
+from types import SimpleNamespace
+
+import pandas as pd
 
 from playlens.schemas import PLAYS, RAW_COLUMNS, RAW_SCHEMA
-from playlens.streaming.recent_plays import read_recent_plays, recent_plays_stream
+from playlens.streaming.recent_plays import first_deliveries, read_recent_plays, recent_plays_stream
 from playlens.streaming.sources import read_record_stream
 
 
@@ -31,3 +35,14 @@ def test_plays_are_emitted_once_and_forgotten(spark, workdir):
     assert sorted(row["track_id"] for row in late.collect()) == ["a", "f", "g"]
     # The days of play that the state knows: the 1st, 2nd and 4th, then only those that can still be delivered.
     assert kept[:3] == [2, 3, 3] and kept[-1] <= 2
+
+
+def test_a_listeners_day_takes_little_time():
+    """Streams have millions of these, each with a few plays."""
+    rows = pd.DataFrame({"play": ["a", "b", "a", "c"], "run_date": ["2024-03-02", "2024-03-02", "2024-03-01", "2024-03-02"], "record": list("1234")})
+    state = SimpleNamespace(hasTimedOut=False, exists=True, get=(["c"],), update=lambda value: None, setTimeoutTimestamp=lambda at: None)
+    step, began = first_deliveries(7), time.process_time()
+    for _ in range(3000):
+        new, = step((7, "2024-03-01"), [rows], state)
+    assert time.process_time() - began < 1.5
+    assert list(new["record"]) == ["2", "3"]
