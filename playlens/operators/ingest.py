@@ -2,12 +2,14 @@
 
 ``responses`` is a table of already-fetched pages:
 ``(user_id, run_ts, endpoint, page_no, status, body)``. A fetch is one
-``(user_id, run_ts)``. Every step is a projection, an explode or a small
-per-fetch window, so fetches of many listeners decode in parallel.
+``(user_id, run_ts)``. Its few pages are brought together once. Every step after that is a
+projection, an explode or a small per-fetch window, so fetches of many listeners decode in parallel.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,47 +30,50 @@ def clean_responses(responses: DataFrame) -> DataFrame:
 
     A response succeeded when its status is 200 and its body is valid JSON.
     Copies landed twice count once; if copies of a page disagree, a
-    successful one is kept.
+    successful one is kept. The pages of a fetch end up in one task, so later steps shuffle none of them.
     """
     ok = (F.col("status") == 200) & C.parse_json("body").isNotNull()
-    best = responses.withColumn("ok", ok).groupBy(*FETCH, "endpoint", "page_no").agg(
+    best = responses.withColumn("ok", ok).repartition(*FETCH).groupBy(*FETCH, "endpoint", "page_no").agg(
         F.max(F.struct("ok", "status", "body")).alias("_b"))
     return best.select(*FETCH, "endpoint", "page_no", F.col("_b.ok").alias("ok"),
                        F.col("_b.status").alias("status"), F.col("_b.body").alias("body"))
 
 
-def fetches(responses: DataFrame) -> DataFrame:
-    """Every fetch present under any endpoint."""
-    return responses.select(*FETCH).distinct()
+def _profile() -> Column:
+    """Aggregate over a fetch: its country and follower total, NULL when the profile response is missing or failed."""
+    body = F.from_json("body", PROFILE_BODY)
+    return F.max(F.when((F.col("endpoint") == ENDPOINT_PROFILE) & F.col("ok"), F.struct(
+        body.getField("country").alias("country"), body.getField("followers").getField("total").alias("followers"))))
+
+
+def _core_responses() -> Column:
+    """Aggregate over a fetch: how many of its plays and top-tracks responses succeeded."""
+    return F.count_if(F.col("endpoint").isin(ENDPOINT_PLAYS, ENDPOINT_TOP_TRACKS) & (F.col("page_no") == 1) & F.col("ok"))
 
 
 def decode_profiles(clean: DataFrame) -> DataFrame:
     """Country and follower total per fetch, NULL (and ``profile_ok`` false) when the
     profile response is missing or failed."""
-    prof = clean.where((F.col("endpoint") == ENDPOINT_PROFILE) & F.col("ok")).select(
-        *FETCH, F.from_json("body", PROFILE_BODY).alias("_p"))
-    prof = prof.groupBy(*FETCH).agg(F.max(F.struct(
-        F.col("_p.country").alias("c"), F.col("_p.followers.total").alias("f"))).alias("_p"))
-    return fetches(clean).join(prof, on=FETCH, how="left").select(
-        *FETCH, F.col("_p.c").alias("user_country"), F.col("_p.f").alias("user_followers"),
+    return clean.groupBy(*FETCH).agg(_profile().alias("_p")).select(
+        *FETCH, F.col("_p.country").alias("user_country"), F.col("_p.followers").alias("user_followers"),
         F.col("_p").isNotNull().alias("profile_ok"))
 
 
-def _first_page_items(clean: DataFrame, endpoint: str, schema, field: str = "items") -> DataFrame:
-    """The first ``ITEMS_PER_PAGE`` items of a successful first page, with their position."""
+def _first_page_items(clean: DataFrame, endpoint: str, schema, keep: Sequence[str] = ()) -> DataFrame:
+    """The first ``ITEMS_PER_PAGE`` items of a successful first page, with their position and the columns ``keep``."""
     page = clean.where((F.col("endpoint") == endpoint) & (F.col("page_no") == 1) & F.col("ok"))
-    parsed = page.select(*FETCH, F.from_json("body", schema).getField(field).alias("_items"))
-    return parsed.select(*FETCH, F.posexplode("_items").alias("_pos", "_item")).where(
+    parsed = page.select(*FETCH, *keep, F.from_json("body", schema).getField("items").alias("_items"))
+    return parsed.select(*FETCH, *keep, F.posexplode("_items").alias("_pos", "_item")).where(
         F.col("_pos") < ITEMS_PER_PAGE)
 
 
-def followed_artists_chain(clean: DataFrame, max_pages: int = MAX_FOLLOWING_PAGES) -> DataFrame:
+def followed_artists_chain(clean: DataFrame, max_pages: int = MAX_FOLLOWING_PAGES, keep: Sequence[str] = ()) -> DataFrame:
     """Walk each fetch's followed-artist pages by cursor and list the artists.
 
     The chain starts at page 1 and continues to page k+1 only while k is
     below ``max_pages`` and page k's ``next`` link carries an ``after=``
     cursor. If any page of the chain failed, the fetch yields nothing. Uses a
-    window per fetch, whose pages are few.
+    window per fetch, whose pages are few. Columns ``keep`` of the pages are carried along.
     """
     pages = clean.where(F.col("endpoint") == ENDPOINT_FOLLOWING).withColumn(
         "_body", F.when(F.col("ok"), F.from_json("body", FOLLOWING_BODY)))
@@ -86,10 +91,10 @@ def followed_artists_chain(clean: DataFrame, max_pages: int = MAX_FOLLOWING_PAGE
     kept = kept.withColumn("_chain_ok", F.min(F.col("ok").cast("int")).over(fw) == 1).withColumn(
         "_offset", F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     items = kept.where("_chain_ok").select(
-        *FETCH, "page_no", "_offset", F.posexplode("_items").alias("_pos", "_a")).where(
+        *FETCH, *keep, "page_no", "_offset", F.posexplode("_items").alias("_pos", "_a")).where(
         F.col("_pos") < ITEMS_PER_PAGE)
     return items.select(
-        *FETCH, "page_no", (F.col("_offset") + F.col("_pos") + 1).cast("int").alias("position"),
+        *FETCH, *keep, "page_no", (F.col("_offset") + F.col("_pos") + 1).cast("int").alias("position"),
         *_artist_columns("_a"))
 
 
@@ -145,12 +150,16 @@ def _common(source: str) -> dict[str, Column]:
 
 def fetch_status(clean: DataFrame) -> DataFrame:
     """Per fetch: ``ok`` when both the plays and the top-tracks responses succeeded."""
-    core = clean.where(F.col("endpoint").isin(ENDPOINT_PLAYS, ENDPOINT_TOP_TRACKS) & (F.col("page_no") == 1))
-    status = core.groupBy(*FETCH).agg(
-        F.max(F.when(F.col("endpoint") == ENDPOINT_PLAYS, F.col("ok"))).alias("_p"),
-        F.max(F.when(F.col("endpoint") == ENDPOINT_TOP_TRACKS, F.col("ok"))).alias("_t"))
-    return fetches(clean).join(status, on=FETCH, how="left").select(
-        *FETCH, (F.coalesce("_p", F.lit(False)) & F.coalesce("_t", F.lit(False))).alias("ok"))
+    return clean.groupBy(*FETCH).agg((_core_responses() == 2).alias("ok"))
+
+
+def complete_fetches(clean: DataFrame) -> DataFrame:
+    """The pages of fetches whose plays and top-tracks responses succeeded, each with the fetch's profile."""
+    fetch = Window.partitionBy(*FETCH)
+    pages = clean.where(F.col("user_id").isNotNull() & F.col("run_ts").isNotNull()).withColumns(
+        {"_core": _core_responses().over(fetch), "_p": _profile().over(fetch)})
+    return pages.where("_core = 2").select(
+        *clean.columns, F.col("_p.country").alias("user_country"), F.col("_p.followers").alias("user_followers"))
 
 
 def flatten_responses(responses: DataFrame, max_pages: int = MAX_FOLLOWING_PAGES) -> DataFrame:
@@ -167,15 +176,14 @@ def flatten_clean(clean: DataFrame, max_pages: int = MAX_FOLLOWING_PAGES, keep_f
 
     ``keep_fetch`` adds ``run_ts``, which tells apart several fetches of one day.
     """
-    profiles = decode_profiles(clean).drop("profile_ok")
-    good = fetch_status(clean).where("ok").select(*FETCH).join(profiles, on=FETCH)
+    pages, profile = complete_fetches(clean), ["user_country", "user_followers"]
 
-    plays = _first_page_items(clean, ENDPOINT_PLAYS, PLAYS_BODY).join(good, on=FETCH)
+    plays = _first_page_items(pages, ENDPOINT_PLAYS, PLAYS_BODY, profile)
     track = F.col("_item.track")
     plays = _to_raw(plays, {**_common(PLAYS), **_track_columns(track),
                             "played_at": F.col("_item.played_at")}, keep_fetch)
 
-    tops = _first_page_items(clean, ENDPOINT_TOP_TRACKS, TOP_TRACKS_BODY).join(good, on=FETCH)
+    tops = _first_page_items(pages, ENDPOINT_TOP_TRACKS, TOP_TRACKS_BODY, profile)
     tops = _to_raw(tops, {**_common(TOP_TRACKS), **_track_columns(F.col("_item")),
                           "snapshot_ts": C.snapshot_stamp("run_ts")}, keep_fetch)
 
@@ -191,11 +199,9 @@ def flatten_clean(clean: DataFrame, max_pages: int = MAX_FOLLOWING_PAGES, keep_f
             "artist_genres": F.coalesce(art.getField("genres"), F.array().cast("array<string>")),
         }, keep_fetch)
 
-    top_artists = artist_rows(
-        _first_page_items(clean, ENDPOINT_TOP_ARTISTS, TOP_ARTISTS_BODY).join(good, on=FETCH),
-        TOP_ARTISTS, "_item")
-    chain = followed_artists_chain(clean, max_pages).join(good, on=FETCH)
-    chain = chain.select(*FETCH, "user_country", "user_followers", "position", F.struct(
+    top_artists = artist_rows(_first_page_items(pages, ENDPOINT_TOP_ARTISTS, TOP_ARTISTS_BODY, profile), TOP_ARTISTS, "_item")
+    chain = followed_artists_chain(pages, max_pages, profile)
+    chain = chain.select(*FETCH, *profile, "position", F.struct(
         F.col("artist_id").alias("id"), F.col("artist_name").alias("name"),
         F.col("artist_popularity").alias("popularity"),
         F.struct(F.col("artist_followers").alias("total")).alias("followers"),

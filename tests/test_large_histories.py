@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
+from playlens.operators import ingest
 from playlens.operators.enrich import enrich
 from playlens.operators.extracts import latest_snapshot_rows
 from playlens.operators.quality import quality_report
@@ -66,3 +67,13 @@ def test_newest_snapshots_are_found_without_moving_the_history(spark):
     newest = latest_snapshot_rows(rows, TOP_ARTISTS)
     assert "BroadcastHashJoin" in plan(newest)
     assert sorted((row["user_id"], row["snapshot_ts"][9]) for row in newest.collect()) == [(i, str(i + 5)) for i in range(5)]
+
+
+def test_pages_of_a_fetch_are_brought_together_once(spark):
+    responses = spark.createDataFrame([], "user_id long, run_ts timestamp, endpoint string, page_no int, status int, body string")
+    with settings(spark, autoBroadcastJoinThreshold="-1", adaptive_enabled="false"):
+        clean = ingest.clean_responses(responses).persist()
+        steps = plan(ingest.flatten_clean(clean)).split("InMemoryRelation")[0]
+        clean.unpersist()
+    # Every join and shuffle holds memory of its own in the tasks that flatten the pages.
+    assert "Generate" in steps and "Join" not in steps and "Exchange" not in steps
