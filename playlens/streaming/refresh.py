@@ -33,7 +33,7 @@ class LandedFilesRefresh:
         # Earlier batches are done for good. This one must stay apart: if it runs again, its rows are replaced.
         if batch_id and batch_id % self.compact_every == 0 and not table.holds(step):
             table.compact()
-        lines = lines.select("object_key", "line_no", "line").persist()
+        lines = landed.classify_lines(lines.select("object_key", "line_no", "line")).persist()
         try:
             write_batch(landed.quarantine_lines(lines), self.quarantine, batch_id)
             table.append(enrich(landed.load_lines(lines).select(*RAW_COLUMNS), self.as_of), step)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
-from playlens.operators import ingest
+from playlens.operators import ingest, landed
 from playlens.operators.enrich import enrich
 from playlens.operators.extracts import latest_snapshot_rows
 from playlens.operators.quality import quality_report
@@ -77,3 +78,11 @@ def test_pages_of_a_fetch_are_brought_together_once(spark):
         clean.unpersist()
     # Every join and shuffle holds memory of its own in the tasks that flatten the pages.
     assert "Generate" in steps and "Join" not in steps and "Exchange" not in steps
+
+
+def test_java_can_compile_the_checks_of_landed_lines(spark, capsys):
+    lines = spark.createDataFrame([], "object_key string, line_no int, line string")
+    for step in (landed.load_lines, landed.quarantine_lines):
+        step(lines).explain("codegen")
+        sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+        assert sizes and max(sizes) < 8000  # Java only interprets longer methods
